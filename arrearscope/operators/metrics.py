@@ -106,7 +106,7 @@ def score_label_counts(df: DataFrame, groups: Sequence[str], score: str, label:
 def ranked_score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str, buckets: int = SCORE_BUCKETS) -> DataFrame:
     """Per group and distinct score: pos, neg, and positives/negatives scored strictly lower.
 
-    Also carries the group totals ``P`` and ``N``.
+    Also carries the group totals ``_tot_pos`` and ``_tot_neg``.
     """
     groups = list(groups)
     counts = score_label_counts(df, groups, score, label)
@@ -120,8 +120,8 @@ def ranked_score_counts(df: DataFrame, groups: Sequence[str], score: str, label:
         "_b",
         F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_off"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_off"),
-        F.sum("_bp").over(whole).alias("P"),
-        F.sum("_bn").over(whole).alias("N"),
+        F.sum("_bp").over(whole).alias("_tot_pos"),
+        F.sum("_bn").over(whole).alias("_tot_neg"),
     )
     inner = Window.partitionBy(*groups, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     joined = counts.join(offsets, [*groups, "_b"], "inner")
@@ -130,8 +130,8 @@ def ranked_score_counts(df: DataFrame, groups: Sequence[str], score: str, label:
         score,
         "pos",
         "neg",
-        "P",
-        "N",
+        "_tot_pos",
+        "_tot_neg",
         (F.col("_pos_off") + F.coalesce(F.sum("pos").over(inner), F.lit(0))).alias("pos_below"),
         (F.col("_neg_off") + F.coalesce(F.sum("neg").over(inner), F.lit(0))).alias("neg_below"),
     )
@@ -145,21 +145,23 @@ def rank_metrics(df: DataFrame, groups: Sequence[str], score: str, label: str) -
     precision at that score; tied scores form one step.
     """
     r = ranked_score_counts(df, groups, score, label)
-    above_pos = F.col("P") - F.col("pos_below")
-    above_all = F.col("P") + F.col("N") - F.col("pos_below") - F.col("neg_below")
+    P, N = F.col("_tot_pos"), F.col("_tot_neg")
+    above_pos = P - F.col("pos_below")
+    above_all = P + N - F.col("pos_below") - F.col("neg_below")
     agg = r.groupBy(*groups).agg(
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
+        F.first("_tot_pos").alias("_P"),
+        F.first("_tot_neg").alias("_N"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_auc_num"),
         F.sum(F.when(F.col("pos") > 0, F.col("pos") * above_pos / above_all).otherwise(0.0)).alias("_ap_num"),
     )
-    defined = (F.col("P") > 0) & (F.col("N") > 0)
+    P, N = F.col("_P"), F.col("_N")
+    defined = (P > 0) & (N > 0)
     return agg.select(
         *groups,
-        (F.col("P") + F.col("N")).alias("row_count"),
-        F.col("P").alias("positive_count"),
-        F.when(defined, F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
-        F.when(defined, F.col("_ap_num") / F.col("P")).alias("pr_auc"),
+        (P + N).alias("row_count"),
+        P.alias("positive_count"),
+        F.when(defined, F.col("_auc_num") / (P * N)).alias("roc_auc"),
+        F.when(defined, F.col("_ap_num") / P).alias("pr_auc"),
     )
 
 
@@ -183,13 +185,13 @@ def threshold_search(
     counts = score_label_counts(df, groups, score, label)
     cell = F.size(F.filter(grid_arr, lambda t: t <= F.col(score))) - 1
     cells = counts.groupBy(*groups, cell.alias("cell")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    totals = cells.groupBy(*groups).agg(F.sum("pos").alias("P"))
+    totals = cells.groupBy(*groups).agg(F.sum("pos").alias("_tot_pos"))
     reached = cells.where(F.col("cell") >= 0).select(*groups, "pos", "neg", F.explode(F.sequence(F.lit(0), F.col("cell"))).alias("i"))
     per_point = reached.groupBy(*groups, "i").agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp"))
     floor_point = totals.select(*groups, F.lit(0).alias("i"), F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"))
     points = per_point.unionByName(floor_point).join(totals, groups, "inner")
     precision = _ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio_or_zero(F.col("tp"), F.col("P"))
+    recall = _ratio_or_zero(F.col("tp"), F.col("_tot_pos"))
     scored = points.select(
         *groups,
         F.element_at(grid_arr, F.col("i") + 1).alias("threshold"),

@@ -198,41 +198,68 @@ def model_monitoring(scored: DataFrame, score: str, label: str, baseline: Baseli
     return j.withColumn("monitoring_status", overall).select(*groups, *MONITORING_COLUMNS[2:])
 
 
-def feature_drift(
+def _display_names(features: Sequence[str], suffix: str) -> dict[str, str]:
+    return {f: (f[: -len(suffix)] if suffix and f.endswith(suffix) else f) for f in features}
+
+
+def fit_feature_baseline(base: DataFrame, features: Sequence[str], suffix: str = "_std") -> DataFrame:
+    """Per feature: train cuts, expected bin shares and population moments.
+
+    One row per feature and bin: feature_name (without ``suffix``), cuts,
+    bin_index, expected_share, baseline_mean, baseline_stddev.
+    """
+    names = _display_names(features, suffix)
+    long = base.select(*[F.col(f).cast("double").alias(names[f]) for f in features]).unpivot(
+        [], [names[f] for f in features], "feature_name", "value"
+    )
+    cuts = drift.collect_cuts(drift.drift_cuts(long, ["feature_name"], "value"), "feature_name")
+    cut_map = drift.cuts_by_key_literal(cuts)
+    row_cuts = F.coalesce(F.try_element_at(cut_map, F.col("feature_name")), F.array().cast("array<double>"))
+    shares = drift.bin_shares(long, ["feature_name"], "value", row_cuts, F.size(row_cuts) + 1)
+    fin = F.when(drift.finite(F.col("value")), F.col("value"))
+    moments = long.groupBy("feature_name").agg(
+        F.avg(fin).alias("baseline_mean"), F.stddev_pop(fin).alias("baseline_stddev")
+    )
+    out = moments.join(shares, "feature_name", "left").select(
+        "feature_name",
+        F.coalesce(F.try_element_at(cut_map, F.col("feature_name")), F.array().cast("array<double>")).alias("cuts"),
+        "bin_index",
+        F.col("share").alias("expected_share"),
+        "baseline_mean",
+        "baseline_stddev",
+    )
+    return out
+
+
+def feature_drift_against(
     values: DataFrame,
     features: Sequence[str],
-    baseline_filter,
+    baseline: DataFrame,
     groups: Sequence[str] = GROUPS,
-    suffix: str = "",
+    suffix: str = "_std",
 ) -> DataFrame:
-    """Stability index per group and feature against the baseline rows.
+    """Stability index per group and feature against a fitted feature baseline.
 
-    ``values`` is wide (groups..., features...); ``baseline_filter`` selects
-    the baseline rows. Cuts per feature come from the baseline; moments are
-    population moments. Output: groups, feature_name, value_count (finite
-    values), csi, drift_status and the baseline and current moments.
+    Output: groups, feature_name, value_count (finite values), csi,
+    drift_status and the baseline and current population moments.
     """
     groups = list(groups)
-    names = {f: (f[: -len(suffix)] if suffix and f.endswith(suffix) else f) for f in features}
+    names = _display_names(features, suffix)
     long = values.select(*groups, *[F.col(f).cast("double").alias(names[f]) for f in features]).unpivot(
         groups, [names[f] for f in features], "feature_name", "value"
     )
-    base = values.where(baseline_filter).select(*[F.col(f).cast("double").alias(names[f]) for f in features]).unpivot(
-        [], [names[f] for f in features], "feature_name", "value"
-    )
-    cuts = drift.collect_cuts(drift.drift_cuts(base, ["feature_name"], "value"), "feature_name")
+    cuts = {r["feature_name"]: list(r["cuts"]) for r in baseline.select("feature_name", "cuts").distinct().collect()}
     cut_map = drift.cuts_by_key_literal(cuts)
     row_cuts = F.coalesce(F.try_element_at(cut_map, F.col("feature_name")), F.array().cast("array<double>"))
-    bins = F.size(row_cuts) + 1
-    expected = drift.bin_shares(base, ["feature_name"], "value", row_cuts, bins).withColumnRenamed("share", "expected_share")
-    actual = drift.bin_shares(long, [*groups, "feature_name"], "value", row_cuts, bins)
-    index = drift.stability_index(actual, expected.drop("bin_count"), [*groups, "feature_name"], ["feature_name"])
+    actual = drift.bin_shares(long, [*groups, "feature_name"], "value", row_cuts, F.size(row_cuts) + 1)
+    expected = baseline.where(F.col("bin_index").isNotNull()).select("feature_name", "bin_index", "expected_share")
+    index = drift.stability_index(actual, expected, [*groups, "feature_name"], ["feature_name"])
     fin = F.when(drift.finite(F.col("value")), F.col("value"))
     cur = long.groupBy(*groups, "feature_name").agg(
         F.count(fin).alias("value_count"), F.avg(fin).alias("current_mean"), F.stddev_pop(fin).alias("current_stddev")
     )
-    bm = base.groupBy("feature_name").agg(F.avg(fin).alias("baseline_mean"), F.stddev_pop(fin).alias("baseline_stddev"))
-    out = cur.join(index, [*groups, "feature_name"], "left").join(bm, ["feature_name"], "left")
+    moments = baseline.select("feature_name", "baseline_mean", "baseline_stddev").distinct()
+    out = cur.join(index, [*groups, "feature_name"], "left").join(moments, ["feature_name"], "left")
     return out.select(
         *groups,
         "feature_name",
@@ -244,3 +271,15 @@ def feature_drift(
         "baseline_stddev",
         "current_stddev",
     )
+
+
+def feature_drift(
+    values: DataFrame,
+    features: Sequence[str],
+    baseline_filter,
+    groups: Sequence[str] = GROUPS,
+    suffix: str = "",
+) -> DataFrame:
+    """Stability index per group and feature against the rows ``baseline_filter`` selects."""
+    base = fit_feature_baseline(values.where(baseline_filter), features, suffix)
+    return feature_drift_against(values, features, base, groups, suffix)

@@ -28,7 +28,7 @@ from arrearscope.functions import (
 from arrearscope.operators import cleaning, features, preprocessing
 from arrearscope.plans import schema as S
 from arrearscope.plans.mart import LoanMart
-from arrearscope.sources import landed_month_counts
+from arrearscope.sources import landed_month_counts, upsert_partitions
 
 
 def mart(spark: SparkSession, source_dir: str, **kwargs) -> LoanMart:
@@ -522,3 +522,53 @@ def medallion_refresh(spark: SparkSession, source_dir: str, rebuild: bool = Fals
     rows = [(layer, name, df.count()) for layer, name, df in tables]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
+
+
+# --- monthly delivery of the ledger ------------------------------------------
+
+UPSERT_COLUMNS = [
+    "loan_id",
+    "installment_num",
+    "snapshot_date",
+    "Customer_ID",
+    "loan_start_date",
+    "tenure",
+    "loan_amt",
+    "due_amt",
+    "paid_amt",
+    "overdue_amt",
+    "balance",
+]
+
+
+def upsert_loan_months(raw: DataFrame, path: str, month: str | None = None) -> None:
+    """Cleans a ledger delivery and replaces the stored months it contains.
+
+    With ``month`` the delivery must hold that month only: rows of another
+    month are rejected and an empty delivery fails. Other stored months are
+    never touched, and repeating a delivery leaves the table unchanged.
+    """
+    clean = cleaning.clean_loans(raw, S.LOAN_AMOUNTS)
+    if month is not None:
+        target = F.lit(month).cast("date")
+        if clean.where(F.col("snapshot_date") != target).limit(1).count() > 0:
+            raise ValueError(f"delivery for {month} holds rows of other months")
+        if clean.limit(1).count() == 0:
+            raise ValueError(f"delivery for {month} is empty")
+    upsert_partitions(clean.select(*UPSERT_COLUMNS), path, ["snapshot_date"])
+
+
+def read_loan_months(spark: SparkSession, path: str) -> DataFrame:
+    schema = (
+        "loan_id string, installment_num int, Customer_ID string, loan_start_date date, tenure int, loan_amt double, "
+        "due_amt double, paid_amt double, overdue_amt double, balance double, snapshot_date date"
+    )
+    return spark.read.schema(schema).parquet(path).select(*UPSERT_COLUMNS)
+
+
+def silver_loans_month_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored clean ledger after upserting every delivered month once."""
+    m = mart(spark, source_dir)
+    path = m.path("silver", "lms_by_month")
+    upsert_loan_months(m.source("lms"), path)
+    return read_loan_months(spark, path)

@@ -116,7 +116,8 @@ def upsert_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """Replaces only the partitions present in ``df``; all others are kept.
 
     Reruns with the same rows leave the same table, so monthly jobs can be
-    replayed safely.
+    replayed safely. Dynamic overwrite writes no ``_SUCCESS`` marker, so such
+    tables are checked with ``path_exists``.
     """
     (
         df.hint("rebalance", *partition_by)
