@@ -42,7 +42,16 @@ def exact_ranks(df: DataFrame, strata: Sequence[str], order_hash: str, tiebreak:
         F.sum("_n").over(whole).alias("stratum_size"),
     )
     inner = Window.partitionBy(*strata, "_bucket").orderBy(order_hash, tiebreak)
-    ranked = bucketed.join(F.broadcast(offsets), [*strata, "_bucket"], "inner")
+    # NULL is a stratum of its own, so the join on strata must be NULL-safe.
+    renamed = offsets.select(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(strata)],
+        F.col("_bucket").alias("_ob"),
+        "_offset",
+        "stratum_size",
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(strata)]
+    cond.append(F.col("_bucket") == F.col("_ob"))
+    ranked = bucketed.join(F.broadcast(renamed), cond, "inner").drop(*[f"_o{i}" for i in range(len(strata))], "_ob")
     ranked = ranked.withColumn("split_rank", F.col("_offset") + F.row_number().over(inner))
     return ranked.drop("_bucket", "_offset")
 

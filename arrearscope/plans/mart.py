@@ -8,6 +8,8 @@ and a write that was stopped midway is redone.
 
 Stored tables are keyed by the source folder and by a digest of this
 package's code, so a code change never serves tables built by older code.
+The session setting ``arrearscope.namespace`` (default ``default``)
+separates independent runs that share one storage folder.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ def _code_digest() -> str:
 
 
 CODE_DIGEST = _code_digest()
+# Session setting that separates independent runs sharing one storage folder.
+NAMESPACE_CONF = "arrearscope.namespace"
 
 AUDIT_RULES = {
     "attributes": [
@@ -85,8 +89,9 @@ class LoanMart:
         self.rebuild = rebuild
         self.from_bronze = from_bronze
         base = (root or storage_root(spark)).rstrip("/")
+        namespace = spark.conf.get(NAMESPACE_CONF, "default")
         key = hashlib.sha1(f"{os.path.abspath(self.source_dir)}|{CODE_DIGEST}|{from_bronze}".encode()).hexdigest()[:16]
-        self.base = f"{base}/mart/{key}"
+        self.base = f"{base}/arrearscope/{namespace}/mart/{key}"
         self._tables: dict[str, DataFrame] = {}
         self._rebuilt: set[str] = set()
 
