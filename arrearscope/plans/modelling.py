@@ -110,18 +110,20 @@ def governance_columns(df: DataFrame) -> DataFrame:
     )
 
 
-SELECTION_ORDER = [
-    F.desc_nulls_last("governance_score"),
-    F.desc_nulls_last("pr_auc"),
-    F.desc_nulls_last("recall"),
-    F.desc_nulls_last("precision"),
-    F.asc("model_name"),
-]
+def selection_order() -> list:
+    """Governance score, then PR-AUC, recall, precision, then model name."""
+    return [
+        F.desc_nulls_last("governance_score"),
+        F.desc_nulls_last("pr_auc"),
+        F.desc_nulls_last("recall"),
+        F.desc_nulls_last("precision"),
+        F.asc("model_name"),
+    ]
 
 
 def select_champion_row(evaluation: DataFrame):
     gated = evaluation.where((F.col("dataset") == "validation") & F.col("p0_pass"))
-    rows = gated.orderBy(*SELECTION_ORDER).limit(1).collect()
+    rows = gated.orderBy(*selection_order()).limit(1).collect()
     if not rows:
         raise NoChampionError("no candidate passes the recall gate on validation")
     return rows[0]
@@ -686,7 +688,7 @@ def feature_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best recall-gated validation candidate per feature count."""
     evaluation, _ = Trainer(_mart(spark, source_dir)).train()
     gated = evaluation.where((F.col("dataset") == "validation") & F.col("p0_pass"))
-    w = Window.partitionBy("feature_count").orderBy(*SELECTION_ORDER)
+    w = Window.partitionBy("feature_count").orderBy(*selection_order())
     best = gated.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
     return best.select("feature_count", "model_name", "governance_score", "pr_auc", "recall")
 
