@@ -135,10 +135,11 @@ def select_champion_row(evaluation: DataFrame):
 class Trainer:
     """Runs and stores one training sweep over a mart's modelling set."""
 
-    def __init__(self, m: LoanMart, parallelism: int = 6) -> None:
+    def __init__(self, m: LoanMart, parallelism: int | None = None) -> None:
         self.m = m
         self.spark = m.spark
-        self.parallelism = parallelism
+        # Fits are chains of small jobs; a few more threads than cores keeps them busy.
+        self.parallelism = parallelism or max(4, m.spark.sparkContext.defaultParallelism * 3 // 2)
         self._fingerprint: str | None = None
 
     def fingerprints(self) -> DataFrame:
@@ -286,6 +287,7 @@ class Trainer:
             return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS), Champion.from_json(text)
         fitted, vectors = self.fit_candidates()
         scores = materialize(self.scores(fitted, vectors), f"{home}/candidate_scores")
+        materialize(logistic_coefficients(fitted, self.spark), f"{home}/logistic_coefficients")
         evaluation = materialize(self.evaluate(scores, fitted), f"{home}/evaluation").select(*EVALUATION_COLUMNS)
         best = select_champion_row(evaluation)
         spec, set_name, cols, model = next(f for f in fitted if f"{f[0].base_model_name}__{f[1]}" == best["model_name"])
@@ -621,10 +623,24 @@ def feature_budgets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _family_scores(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
+    """Validation and test scores of one family: read from the stored sweep when it
+    exists, otherwise fitted for this family alone and stored."""
     trainer = Trainer(_mart(spark, source_dir))
+    sweep = f"{trainer.home}/candidate_scores"
+    if is_complete(spark, sweep):
+        scores = read_table(spark, sweep)
+        return scores.where(F.col("model_name").startswith(family + "_")).select(
+            "model_name", "loan_id", "data_split", "default_probability"
+        )
+    path = f"{trainer.home}/family_scores/{family}"
+    if is_complete(spark, path):
+        return read_table(spark, path)
     fitted, vectors = trainer.fit_candidates({family})
     out = trainer.scores(fitted, vectors).select("model_name", "loan_id", "data_split", "default_probability")
-    return materialize(out, f"{trainer.home}/family_scores/{family}")
+    stored = materialize(out, path)
+    for v in vectors.values():
+        v.unpersist()
+    return stored
 
 
 def train_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -642,18 +658,28 @@ def train_stochastic_boosting(spark: SparkSession, source_dir: str) -> DataFrame
     return _family_scores(spark, source_dir, "stochastic_boosting")
 
 
-def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Coefficients of the three balanced L2 logistic regressions per feature set."""
-    trainer = Trainer(_mart(spark, source_dir))
-    fitted, vectors = trainer.fit_candidates({"logistic_regression"})
+def logistic_coefficients(fitted, spark: SparkSession) -> DataFrame:
     rows = []
     for spec, set_name, cols, model in fitted:
+        if spec.family != "logistic_regression":
+            continue
         coef = model.coefficients.toArray()
         rows += [(set_name, float(spec.params["C"]), c, float(coef[i])) for i, c in enumerate(cols)]
         rows.append((set_name, float(spec.params["C"]), "intercept", float(model.intercept)))
+    return spark.createDataFrame(rows, "feature_set_name string, C double, term string, coefficient double")
+
+
+def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficients of the three balanced L2 logistic regressions per feature set."""
+    trainer = Trainer(_mart(spark, source_dir))
+    path = f"{trainer.home}/logistic_coefficients"
+    if is_complete(spark, path):
+        return read_table(spark, path)
+    fitted, vectors = trainer.fit_candidates({"logistic_regression"})
+    out = materialize(logistic_coefficients(fitted, spark), path)
     for v in vectors.values():
         v.unpersist()
-    return spark.createDataFrame(rows, "feature_set_name string, C double, term string, coefficient double")
+    return out
 
 
 def champion_training(spark: SparkSession, source_dir: str) -> DataFrame:
