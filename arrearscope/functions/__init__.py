@@ -13,7 +13,6 @@ from arrearscope.functions.text import (
     normalize_list_text,
     null_outside,
     safe_ratio,
-    sanitized_token,
     to_int,
     valid_ssn,
 )
@@ -34,7 +33,6 @@ __all__ = [
     "normalize_list_text",
     "null_outside",
     "safe_ratio",
-    "sanitized_token",
     "to_int",
     "valid_ssn",
 ]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits.
 EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -16,9 +15,15 @@ def _col(c: str | Column) -> Column:
 
 
 def iso_date(c: str | Column) -> Column:
-    """Trimmed 'YYYY-MM-DD' text to a date; anything else (or a bad day) is NULL."""
+    """Trimmed 'YYYY-MM-DD' text to a date; anything else (or a bad day) is NULL.
+
+    Ten characters with dashes at positions 5 and 8 leave only digits for the
+    cast to check, so the shape test needs no regex per value.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
+    shaped = (F.length(t) == 10) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+    digits = F.translate(t, "0123456789", "") == "--"
+    return F.when(shaped & digits, t.try_cast("date"))
 
 
 def month_index(c: str | Column) -> Column:

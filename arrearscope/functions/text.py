@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # Trimmed texts (case-sensitive) that stand for "no value" in the sources.
 PLACEHOLDERS = ("", "_", "!@9#%8", "nan", "None", "null")
-# A text made only of underscores is a placeholder as well.
-UNDERSCORE_RUN = r"^_+$"
 # Plain decimal numbers, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Social security numbers as three digits, two digits and four digits.
@@ -29,8 +27,11 @@ def _col(c: str | Column) -> Column:
 
 
 def is_placeholder(trimmed: Column) -> Column:
-    """True when an already trimmed text is a placeholder (NULL stays NULL)."""
-    return trimmed.isin(*PLACEHOLDERS) | trimmed.rlike(UNDERSCORE_RUN)
+    """True when an already trimmed text is a placeholder (NULL stays NULL).
+
+    "Only underscores" is tested by deleting underscores (no regex per value).
+    """
+    return trimmed.isin(*PLACEHOLDERS) | (F.translate(trimmed, "_", "") == "")
 
 
 def clean_category(c: str | Column) -> Column:
@@ -50,11 +51,18 @@ def clean_display_text(c: str | Column) -> Column:
 
 
 def clean_numeric(c: str | Column) -> Column:
-    """Number text to double: trims, drops every '_' and ',', NULL unless finite."""
-    s = F.regexp_replace(F.trim(_col(c)), "[_,]", "")
+    """Number text to double: trims, drops every '_' and ',', NULL unless finite.
+
+    Only digits, '.', signs and exponent marks may remain, so texts such as
+    'inf', 'NaN' or '12d' are NULL; the cast rejects malformed arrangements
+    of those characters. This accepts exactly ``NUMBER_PATTERN`` with two
+    character deletions instead of a regex match per value.
+    """
+    s = F.translate(F.trim(_col(c)), "_,", "")
     v = s.try_cast("double")
+    plain = F.translate(s, "0123456789.+-eE", "") == ""
     finite = F.abs(v) < F.lit(float("inf"))
-    return F.when(s.rlike(NUMBER_PATTERN) & finite, v)
+    return F.when(plain & finite, v)
 
 
 def to_int(c: Column) -> Column:
@@ -99,11 +107,3 @@ def duration_months(c: str | Column) -> Column:
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """Ratio that is NULL on a NULL side or a zero denominator."""
     return F.try_divide(_col(numerator), _col(denominator))
-
-
-def sanitized_token(c: str | Column, max_len: int = 80) -> Column:
-    """Value made safe for a column name: non-alphanumeric runs become '_'."""
-    t = F.regexp_replace(_col(c), "[^A-Za-z0-9]+", "_")
-    t = F.regexp_replace(t, "^_+|_+$", "")
-    t = F.substring(t, 1, max_len)
-    return F.when(t == "", F.lit(UNKNOWN)).otherwise(t)

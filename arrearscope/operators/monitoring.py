@@ -74,6 +74,19 @@ def baseline_rows(spark, baseline: Baseline) -> DataFrame:
     )
 
 
+def baseline_from_rows(rows, threshold: float) -> Baseline:
+    """Rebuilds a baseline from its stored bin rows."""
+    rows = sorted(rows, key=lambda r: r["bin_index"])
+    return Baseline(
+        cuts=[r["upper_cut"] for r in rows if r["upper_cut"] is not None],
+        expected_shares=[r["expected_share"] for r in rows],
+        training_default_rate=rows[0]["training_default_rate"] if rows else None,
+        baseline_recall=rows[0]["baseline_recall"] if rows else None,
+        baseline_pr_auc=rows[0]["baseline_pr_auc"] if rows else None,
+        threshold=threshold,
+    )
+
+
 def expected_frame(spark, baseline: Baseline) -> DataFrame:
     return spark.createDataFrame(
         [(i, float(s)) for i, s in enumerate(baseline.expected_shares)], "bin_index int, expected_share double"

@@ -326,15 +326,8 @@ class Trainer:
 
 
 def load_baseline(spark: SparkSession, champion: Champion) -> monitoring.Baseline:
-    rows = sorted(read_table(spark, f"{champion.home}/drift_baseline").collect(), key=lambda r: r["bin_index"])
-    return monitoring.Baseline(
-        cuts=[r["upper_cut"] for r in rows if r["upper_cut"] is not None],
-        expected_shares=[r["expected_share"] for r in rows],
-        training_default_rate=rows[0]["training_default_rate"],
-        baseline_recall=rows[0]["baseline_recall"],
-        baseline_pr_auc=rows[0]["baseline_pr_auc"],
-        threshold=champion.threshold,
-    )
+    rows = read_table(spark, f"{champion.home}/drift_baseline").collect()
+    return monitoring.baseline_from_rows(rows, champion.threshold)
 
 
 # --- registry ----------------------------------------------------------------

@@ -25,18 +25,34 @@ def reference_score() -> F.Column:
 
 
 def scored_loans(m: LoanMart) -> DataFrame:
-    """Feature-store loans with a reference score, left-joined to their labels."""
-    fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", reference_score().alias(SCORE))
-    labels = m.label_store().select("loan_id", "label")
-    return fs.where(F.col(SCORE).isNotNull()).join(labels, "loan_id", "left")
+    """Feature-store loans with a reference score, left-joined to their labels.
+
+    Stored once per mart: every monitoring job scans this narrow table
+    instead of re-joining the feature and label stores.
+    """
+
+    def build() -> DataFrame:
+        fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", reference_score().alias(SCORE))
+        labels = m.label_store().select("loan_id", "label")
+        return fs.where(F.col(SCORE).isNotNull()).join(labels, "loan_id", "left")
+
+    return m.stored("gold", "reference_scores", build, partition_by=["snapshot_date"])
 
 
 def labelled_loans(m: LoanMart) -> DataFrame:
     return scored_loans(m).where(F.col("label").isNotNull())
 
 
+def baseline_table(m: LoanMart) -> DataFrame:
+    def build() -> DataFrame:
+        b = monitoring.fit_baseline(scored_loans(m), SCORE, "label", DECISION_THRESHOLD)
+        return monitoring.baseline_rows(m.spark, b)
+
+    return m.stored("models", "drift_baseline/reference_score", build)
+
+
 def baseline(m: LoanMart) -> monitoring.Baseline:
-    return monitoring.fit_baseline(scored_loans(m), SCORE, "label", DECISION_THRESHOLD)
+    return monitoring.baseline_from_rows(baseline_table(m).collect(), DECISION_THRESHOLD)
 
 
 def _mart(spark: SparkSession, source_dir: str) -> LoanMart:
@@ -100,13 +116,12 @@ def score_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.score_psi(scored_loans(m), SCORE, baseline(m))
 
 
-def drift_baseline(spark: SparkSession, source_dir: str, model_version: str = "reference_score") -> DataFrame:
+def drift_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training baselines: score bins and shares, default rate, validation recall and PR-AUC.
 
-    Stored under the model version it belongs to.
+    Stored under the version of the score it belongs to.
     """
-    m = _mart(spark, source_dir)
-    return m.stored("models", f"drift_baseline/{model_version}", lambda: monitoring.baseline_rows(spark, baseline(m)))
+    return baseline_table(_mart(spark, source_dir))
 
 
 def monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +144,9 @@ def default_rate_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_monitoring_frame(m: LoanMart) -> DataFrame:
-    return monitoring.model_monitoring(scored_loans(m), SCORE, "label", baseline(m))
+    return m.stored(
+        "gold", "reference_monitoring", lambda: monitoring.model_monitoring(scored_loans(m), SCORE, "label", baseline(m))
+    )
 
 
 def model_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,10 +155,13 @@ def model_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_csi_frame(m: LoanMart) -> DataFrame:
-    mfs = m.model_feature_store()
-    std = [f"{c}_std" for c in S.NUMERIC_FEATURES]
-    out = monitoring.feature_drift(mfs, std, F.col("data_split") == "train", suffix="_std")
-    return out.drop("value_count")
+    def build() -> DataFrame:
+        mfs = m.model_feature_store()
+        std = [f"{c}_std" for c in S.NUMERIC_FEATURES]
+        out = monitoring.feature_drift(mfs, std, F.col("data_split") == "train", suffix="_std")
+        return out.drop("value_count")
+
+    return m.stored("gold", "reference_feature_csi", build)
 
 
 def feature_csi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +247,7 @@ def top_drift_overall(spark: SparkSession, source_dir: str, k: int = 15) -> Data
 
 def monitoring_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deployed-period (out-of-time) months, or validation and test when there are none."""
-    mon = model_monitoring_frame(_mart(spark, source_dir)).cache()
+    mon = model_monitoring_frame(_mart(spark, source_dir))
     oot = mon.where(F.col("data_split") == "oot")
     kept = oot if oot.limit(1).count() > 0 else mon.where(F.col("data_split").isin("validation", "test"))
     return kept.select(
