@@ -1,9 +1,10 @@
 """Exact order statistics over grouped values.
 
 Values are first reduced to distinct (group, value) counts with map-side
-partial aggregation; cumulative counts then come from one window per group
-over those distinct values, and any rank is answered by a join of the
-small targets table on the group with a range condition. Discrete
+partial aggregation; exact cumulative counts then come from bucketed
+windows over those distinct values (no group is sorted in one task), and
+any rank is answered by a join of the small targets table on the group with
+a range condition. Discrete
 percentiles, interpolated quantiles and rank-based metrics all build on
 this one table.
 """
@@ -16,19 +17,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_ranks(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+RANK_BUCKETS = 64
+
+
+def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Distinct values per group with ``cnt``, ``cum_below`` and ``cum_le``.
 
-    NULL values are left out.
+    NULL values are left out. Running counts are exact but never sort a
+    whole group in one task: approximate quantiles of each group's distinct
+    values cut it into ``buckets`` ordered ranges, bucket totals give running
+    offsets over a table of ``groups x buckets`` rows, and the exact running
+    sum is finished inside each range. A value repeated on a third of all
+    rows is still a single distinct row here.
     """
     groups = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
+    keyed = counts.join(bounds, groups, "inner")
+    keyed = keyed.withColumn("_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
+    totals = keyed.groupBy(*groups, "_b").agg(F.sum("cnt").alias("_bn"))
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = keyed.join(offsets, [*groups, "_b"], "inner")
+    return ranked.select(
         *groups,
         value,
         "cnt",
-        F.sum("cnt").over(upto).alias("cum_le"),
+        (F.col("_off") + F.sum("cnt").over(inner)).alias("cum_le"),
     ).withColumn("cum_below", F.col("cum_le") - F.col("cnt"))
 
 

@@ -8,7 +8,7 @@ returns a DataFrame. Jobs that produce a layer table store it through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrearscope.functions import (
@@ -572,3 +572,39 @@ def silver_loans_month_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     path = m.path("silver", "lms_by_month")
     upsert_loan_months(m.source("lms"), path)
     return read_loan_months(spark, path)
+
+
+# --- portfolio roll rates -----------------------------------------------------
+
+ARREARS_BUCKETS = [(0, "current"), (30, "1-29"), (60, "30-59"), (90, "60-89")]
+
+
+def arrears_bucket(dpd: F.Column) -> F.Column:
+    """Days-past-due band: current, 1-29, 30-59, 60-89 or 90+."""
+    out = F.when(dpd <= 0, F.lit("current"))
+    for upper, name in ARREARS_BUCKETS[1:]:
+        out = out.when(dpd < upper, F.lit(name))
+    return out.otherwise(F.lit("90+"))
+
+
+def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month movement of ledger loans between arrears bands.
+
+    Each loan-month (its largest days past due that month) is paired with the
+    same loan's previous calendar month; per month, the count of loans moving
+    from each band to each band and that count's share of the loans starting
+    in the band. The pairing is an equi-join on (loan, month), so a loan meets
+    at most one earlier row.
+    """
+    d = mart(spark, source_dir).delinquency()
+    per_month = d.groupBy("loan_id", "snapshot_date").agg(F.max("dpd").alias("dpd"))
+    prev = per_month.select(
+        "loan_id", F.add_months("snapshot_date", 1).alias("snapshot_date"), arrears_bucket(F.col("dpd")).alias("from_bucket")
+    )
+    pairs = per_month.join(prev, ["loan_id", "snapshot_date"], "inner").select(
+        "snapshot_date", "from_bucket", arrears_bucket(F.col("dpd")).alias("to_bucket")
+    )
+    counts = pairs.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loan_count"))
+    # The window spans one month's band pairs (at most 25 rows).
+    start = F.sum("loan_count").over(Window.partitionBy("snapshot_date", "from_bucket"))
+    return counts.withColumn("transition_share", F.col("loan_count") / start)

@@ -346,6 +346,21 @@ SELECT data_file, column_name, rationale, snapshot_date, count(*) AS changed_cel
        count(DISTINCT Customer_ID) AS distinct_customers
 FROM ({CLEANING_AUDIT_SQL}) GROUP BY data_file, column_name, rationale, snapshot_date"""
 
+ROLL_RATE_MATRIX_SQL = BASE_CTES + """
+, per_month AS (SELECT loan_id, snapshot_date, max(dpd) AS dpd FROM delinquency GROUP BY loan_id, snapshot_date),
+banded AS (
+  SELECT loan_id, snapshot_date,
+         CASE WHEN dpd <= 0 THEN 'current' WHEN dpd < 30 THEN '1-29' WHEN dpd < 60 THEN '30-59'
+              WHEN dpd < 90 THEN '60-89' ELSE '90+' END AS bucket
+  FROM per_month),
+pairs AS (
+  SELECT cur.snapshot_date, prev.bucket AS from_bucket, cur.bucket AS to_bucket
+  FROM banded cur JOIN banded prev
+    ON prev.loan_id = cur.loan_id AND CAST(prev.snapshot_date + INTERVAL 1 MONTH AS DATE) = cur.snapshot_date)
+SELECT snapshot_date, from_bucket, to_bucket, count(*) AS loan_count,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY snapshot_date, from_bucket) AS transition_share
+FROM pairs GROUP BY snapshot_date, from_bucket, to_bucket"""
+
 QUERIES = {
     "silver_attributes": SILVER_ATTRIBUTES_SQL,
     "silver_financials": SILVER_FINANCIALS_SQL,
@@ -375,4 +390,5 @@ QUERIES = {
     "profile_moments": PROFILE_MOMENTS_SQL,
     "cleaning_audit_export": CLEANING_AUDIT_SQL,
     "audit_summary": AUDIT_SUMMARY_SQL,
+    "roll_rate_matrix": ROLL_RATE_MATRIX_SQL,
 }

@@ -198,8 +198,11 @@ class Trainer:
             out[name] = training.right_sized(training.assemble(ms, cols, keep), rows).persist()
         return out
 
-    def fit_candidates(self, families: set[str] | None = None, save_dir: str | None = None):
-        """Fits every spec on every feature set; returns [(spec, set name, features, model)]."""
+    def fit_candidates(self, families: set[str] | None = None, names: set[str] | None = None):
+        """Fits every spec on every feature set; returns [(spec, set name, features, model)].
+
+        ``families`` or ``names`` restrict the fits to some candidates.
+        """
         ms, _ = self.modelling()
         counts = training.class_counts(ms.where(F.col("data_split") == "train"))
         vectors = self._vectors()
@@ -209,6 +212,8 @@ class Trainer:
             if families and spec.family not in families:
                 continue
             for set_name in budgets:
+                if names and f"{spec.base_model_name}__{set_name}" not in names:
+                    continue
                 train = training.with_weights(vectors[set_name].where(F.col("data_split") == "train"), counts, spec.weighting)
                 jobs.append((self._fit_one, spec, set_name, budgets[set_name], train, counts))
         fitted = training.fit_all(jobs, self.parallelism)
@@ -278,18 +283,32 @@ class Trainer:
         )
         return governance_columns(ev).select(*EVALUATION_COLUMNS)
 
+    def sweep(self):
+        """Fits all candidates once and stores their scores, coefficients and evaluation.
+
+        Returns (evaluation, fitted models, vectors); models are None when the
+        stored sweep is reused.
+        """
+        home = self.home
+        if is_complete(self.spark, f"{home}/evaluation") and is_complete(self.spark, f"{home}/candidate_scores"):
+            return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS), None, None
+        fitted, vectors = self.fit_candidates()
+        scores = materialize(self.scores(fitted, vectors), f"{home}/candidate_scores")
+        materialize(logistic_coefficients(fitted, self.spark), f"{home}/logistic_coefficients")
+        evaluation = materialize(self.evaluate(scores, fitted), f"{home}/evaluation").select(*EVALUATION_COLUMNS)
+        return evaluation, fitted, vectors
+
     def train(self) -> tuple[DataFrame, Champion]:
-        """The stored sweep for these inputs, training it first when absent."""
+        """The stored sweep and champion for these inputs, trained first when absent."""
         home = self.home
         meta_path = f"{home}/champion.json"
         text = read_text_file(self.spark, meta_path)
         if text is not None and is_complete(self.spark, f"{home}/evaluation"):
             return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS), Champion.from_json(text)
-        fitted, vectors = self.fit_candidates()
-        scores = materialize(self.scores(fitted, vectors), f"{home}/candidate_scores")
-        materialize(logistic_coefficients(fitted, self.spark), f"{home}/logistic_coefficients")
-        evaluation = materialize(self.evaluate(scores, fitted), f"{home}/evaluation").select(*EVALUATION_COLUMNS)
+        evaluation, fitted, vectors = self.sweep()
         best = select_champion_row(evaluation)
+        if fitted is None:
+            fitted, vectors = self.fit_candidates(names={best["model_name"]})
         spec, set_name, cols, model = next(f for f in fitted if f"{f[0].base_model_name}__{f[1]}" == best["model_name"])
         model_path = f"{home}/champion_model"
         model.write().overwrite().save(model_path)
@@ -616,24 +635,15 @@ def feature_budgets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _family_scores(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
-    """Validation and test scores of one family: read from the stored sweep when it
-    exists, otherwise fitted for this family alone and stored."""
+    """Validation and test scores of one family, from the stored sweep (run first when absent)."""
     trainer = Trainer(_mart(spark, source_dir))
-    sweep = f"{trainer.home}/candidate_scores"
-    if is_complete(spark, sweep):
-        scores = read_table(spark, sweep)
-        return scores.where(F.col("model_name").startswith(family + "_")).select(
-            "model_name", "loan_id", "data_split", "default_probability"
-        )
-    path = f"{trainer.home}/family_scores/{family}"
-    if is_complete(spark, path):
-        return read_table(spark, path)
-    fitted, vectors = trainer.fit_candidates({family})
-    out = trainer.scores(fitted, vectors).select("model_name", "loan_id", "data_split", "default_probability")
-    stored = materialize(out, path)
-    for v in vectors.values():
+    _, _, vectors = trainer.sweep()
+    for v in (vectors or {}).values():
         v.unpersist()
-    return stored
+    scores = read_table(spark, f"{trainer.home}/candidate_scores")
+    return scores.where(F.col("model_name").startswith(family + "_")).select(
+        "model_name", "loan_id", "data_split", "default_probability"
+    )
 
 
 def train_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -665,14 +675,10 @@ def logistic_coefficients(fitted, spark: SparkSession) -> DataFrame:
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficients of the three balanced L2 logistic regressions per feature set."""
     trainer = Trainer(_mart(spark, source_dir))
-    path = f"{trainer.home}/logistic_coefficients"
-    if is_complete(spark, path):
-        return read_table(spark, path)
-    fitted, vectors = trainer.fit_candidates({"logistic_regression"})
-    out = materialize(logistic_coefficients(fitted, spark), path)
-    for v in vectors.values():
+    _, _, vectors = trainer.sweep()
+    for v in (vectors or {}).values():
         v.unpersist()
-    return out
+    return read_table(spark, f"{trainer.home}/logistic_coefficients")
 
 
 def champion_training(spark: SparkSession, source_dir: str) -> DataFrame:

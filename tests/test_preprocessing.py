@@ -66,3 +66,15 @@ def test_fitted_state_ignores_other_splits(spark):
     b = spark.createDataFrame(base + extra, "s string, v double, c string").where(F.col("s") == "train")
     assert sorted(preprocessing.fit_numeric_stats(a, ["v"]).collect()) == sorted(preprocessing.fit_numeric_stats(b, ["v"]).collect())
     assert sorted(preprocessing.fit_category_vocab(a, ["c"]).collect()) == sorted(preprocessing.fit_category_vocab(b, ["c"]).collect())
+
+
+def test_bucketed_value_ranks_equal_plain_counts(spark):
+    rng = random.Random(11)
+    rows = [(f"g{rng.randint(0, 3)}", float(rng.choice([0, 0, 0, rng.randint(-50, 5000)]))) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["v"]): (r["cnt"], r["cum_below"], r["cum_le"]) for r in ordering.value_ranks(df, ["g"], "v", buckets=16).collect()}
+    for (g, v), (cnt, below, le) in got.items():
+        same = [x for k, x in rows if k == g]
+        assert cnt == same.count(v)
+        assert below == sum(1 for x in same if x < v) and le == sum(1 for x in same if x <= v)
+    assert len(got) == len(set(rows))
