@@ -5,9 +5,9 @@ model, data split or month at once.
 
 Rank metrics (ROC-AUC, average precision) need, for every distinct score,
 the positives and negatives scored below it. Sorting a whole group in one
-task would not scale, so scores are bucketed by ``floor(score * 1024)``:
-bucket totals give running offsets over a small table, and the exact
-running counts are finished inside each bucket.
+task would not scale, so the running counts come from
+``ordering.running_sums``: approximate-quantile buckets of the distinct
+scores, exact offsets per bucket, and a window inside each bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 1024
+from arrearscope.operators.ordering import running_sums
+
 DEFAULT_RECALL_FLOOR = 0.70
 
 
@@ -103,37 +104,19 @@ def score_label_counts(df: DataFrame, groups: Sequence[str], score: str, label:
     )
 
 
-def ranked_score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def ranked_score_counts(df: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     """Per group and distinct score: pos, neg, and positives/negatives scored strictly lower.
 
-    Also carries the group totals ``_tot_pos`` and ``_tot_neg``.
+    Also carries the group totals ``_tot_pos`` and ``_tot_neg``. The running
+    counts come from quantile-bucketed windows, so no group's scores are
+    sorted in one task however they are distributed.
     """
     groups = list(groups)
-    counts = score_label_counts(df, groups, score, label)
-    bucket = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    counts = counts.withColumn("_b", bucket)
-    totals = counts.groupBy(*groups, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    offsets = totals.select(
-        *groups,
-        "_b",
-        F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_off"),
-        F.sum("_bp").over(whole).alias("_tot_pos"),
-        F.sum("_bn").over(whole).alias("_tot_neg"),
-    )
-    inner = Window.partitionBy(*groups, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    joined = counts.join(offsets, [*groups, "_b"], "inner")
-    return joined.select(
-        *groups,
-        score,
-        "pos",
-        "neg",
-        "_tot_pos",
-        "_tot_neg",
-        (F.col("_pos_off") + F.coalesce(F.sum("pos").over(inner), F.lit(0))).alias("pos_below"),
-        (F.col("_neg_off") + F.coalesce(F.sum("neg").over(inner), F.lit(0))).alias("neg_below"),
+    counts = score_label_counts(df.where(F.col(score).isNotNull()), groups, score, label)
+    ranked = running_sums(counts, groups, score, ["pos", "neg"])
+    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg"))
+    return ranked.join(totals, groups, "inner").select(
+        *groups, score, "pos", "neg", "_tot_pos", "_tot_neg", "pos_below", "neg_below"
     )
 
 

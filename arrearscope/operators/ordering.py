@@ -4,9 +4,8 @@ Values are first reduced to distinct (group, value) counts with map-side
 partial aggregation; exact cumulative counts then come from bucketed
 windows over those distinct values (no group is sorted in one task), and
 any rank is answered by a join of the small targets table on the group with
-a range condition. Discrete
-percentiles, interpolated quantiles and rank-based metrics all build on
-this one table.
+a range condition. Discrete percentiles, interpolated quantiles and the
+rank-based metrics all build on these running sums.
 """
 
 from __future__ import annotations
@@ -20,33 +19,47 @@ from pyspark.sql import functions as F
 RANK_BUCKETS = 64
 
 
-def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Distinct values per group with ``cnt``, ``cum_below`` and ``cum_le``.
+def running_sums(
+    counts: DataFrame, groups: Sequence[str], value: str, sums: Sequence[str], buckets: int = RANK_BUCKETS
+) -> DataFrame:
+    """Adds ``<c>_below``: the sum of column ``c`` over rows of the group with a
+    smaller ``value``, for every column in ``sums``.
 
-    NULL values are left out. Running counts are exact but never sort a
-    whole group in one task: approximate quantiles of each group's distinct
-    values cut it into ``buckets`` ordered ranges, bucket totals give running
-    offsets over a table of ``groups x buckets`` rows, and the exact running
-    sum is finished inside each range. A value repeated on a third of all
-    rows is still a single distinct row here.
+    ``counts`` must hold one row per (group, value). The running sums are exact
+    but never sort a whole group in one task: approximate quantiles of each
+    group's distinct values cut it into ``buckets`` ordered ranges, bucket
+    totals give offsets over a table of ``groups x buckets`` rows, and the sum
+    is finished by a window inside each range.
     """
     groups = list(groups)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
     keyed = counts.join(bounds, groups, "inner")
     keyed = keyed.withColumn("_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
-    totals = keyed.groupBy(*groups, "_b").agg(F.sum("cnt").alias("_bn"))
+    totals = keyed.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(
+        *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
+    )
+    inner = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = keyed.join(offsets, [*groups, "_b"], "inner")
+    below = [(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inner), F.lit(0))).alias(f"{c}_below") for c in sums]
+    return ranked.select(*counts.columns, *below)
+
+
+def value_ranks(df: DataFrame, groups: Sequence[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Distinct values per group with ``cnt``, ``cum_below`` and ``cum_le``.
+
+    NULL values are left out. A value repeated on a third of all rows is a
+    single distinct row here, so no task holds more than its share of
+    distinct values.
+    """
+    groups = list(groups)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = running_sums(counts, groups, value, ["cnt"], buckets)
     return ranked.select(
-        *groups,
-        value,
-        "cnt",
-        (F.col("_off") + F.sum("cnt").over(inner)).alias("cum_le"),
-    ).withColumn("cum_below", F.col("cum_le") - F.col("cnt"))
+        *groups, value, "cnt", (F.col("cnt_below") + F.col("cnt")).alias("cum_le"), F.col("cnt_below").alias("cum_below")
+    )
 
 
 def group_sizes(ranks: DataFrame, groups: Sequence[str]) -> DataFrame:
