@@ -361,6 +361,50 @@ SELECT snapshot_date, from_bucket, to_bucket, count(*) AS loan_count,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY snapshot_date, from_bucket) AS transition_share
 FROM pairs GROUP BY snapshot_date, from_bucket, to_bucket"""
 
+CLICKSTREAM_SIGNAL_DRIFT_SQL = BASE_CTES + f"""
+, vals AS (
+  SELECT snapshot_date, unnest([{', '.join(repr(x) for x in S.SIGNALS)}]) AS feature_name,
+         unnest([{', '.join(S.SIGNALS)}]) AS value
+  FROM clickstream_monthly),
+base AS (SELECT feature_name, value FROM vals WHERE year(snapshot_date) = 2023 AND isfinite(value)),
+stats AS (
+  SELECT feature_name, count(DISTINCT value) AS nd,
+         list_sort(list_distinct(quantile_cont(value, [{', '.join(str(i / 10) for i in range(11))}]))) AS qs,
+         quantile_cont(value, 0.5) AS med
+  FROM base GROUP BY feature_name),
+fitted AS (
+  SELECT feature_name,
+         CASE WHEN nd <= 2 THEN [0.5] WHEN len(qs) < 3 THEN [med] ELSE list_slice(qs, 2, len(qs) - 1) END AS cuts
+  FROM stats),
+cuts AS (
+  SELECT f.feature_name, coalesce(c.cuts, CAST([] AS DOUBLE[])) AS cuts
+  FROM (SELECT DISTINCT feature_name FROM vals) f LEFT JOIN fitted c USING (feature_name)),
+binned AS (
+  SELECT v.snapshot_date, v.feature_name, len(list_filter(c.cuts, lambda x: x < v.value)) AS bin
+  FROM vals v JOIN cuts c USING (feature_name) WHERE isfinite(v.value)),
+expected AS (
+  SELECT feature_name, bin, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY feature_name) AS e
+  FROM binned WHERE year(snapshot_date) = 2023 GROUP BY feature_name, bin),
+groups AS (SELECT snapshot_date, feature_name, count(*) AS n FROM binned GROUP BY snapshot_date, feature_name),
+dense AS (
+  SELECT g.snapshot_date, g.feature_name, g.n, unnest(range(0, len(c.cuts) + 1)) AS bin
+  FROM groups g JOIN cuts c USING (feature_name)),
+actual AS (
+  SELECT d.snapshot_date, d.feature_name, d.bin, CAST(coalesce(x.cnt, 0) AS DOUBLE) / d.n AS a
+  FROM dense d LEFT JOIN (SELECT snapshot_date, feature_name, bin, count(*) AS cnt FROM binned GROUP BY ALL) x
+  USING (snapshot_date, feature_name, bin)),
+psi AS (
+  SELECT a.snapshot_date, a.feature_name,
+         sum((greatest(a.a, 1e-6) - greatest(coalesce(e.e, 0), 1e-6)) * ln(greatest(a.a, 1e-6) / greatest(coalesce(e.e, 0), 1e-6))) AS psi
+  FROM actual a LEFT JOIN expected e USING (feature_name, bin) GROUP BY a.snapshot_date, a.feature_name),
+months AS (
+  SELECT snapshot_date, feature_name, count(value) FILTER (WHERE isfinite(value)) AS customer_months
+  FROM vals GROUP BY snapshot_date, feature_name)
+SELECT m.snapshot_date, m.feature_name, m.customer_months, p.psi,
+       CASE WHEN p.psi IS NULL THEN 'significant_drift' WHEN p.psi < 0.10 THEN 'stable'
+            WHEN p.psi <= 0.25 THEN 'watch' ELSE 'significant_drift' END AS drift_status
+FROM months m LEFT JOIN psi p USING (snapshot_date, feature_name)"""
+
 QUERIES = {
     "silver_attributes": SILVER_ATTRIBUTES_SQL,
     "silver_financials": SILVER_FINANCIALS_SQL,
@@ -391,4 +435,5 @@ QUERIES = {
     "cleaning_audit_export": CLEANING_AUDIT_SQL,
     "audit_summary": AUDIT_SUMMARY_SQL,
     "roll_rate_matrix": ROLL_RATE_MATRIX_SQL,
+    "clickstream_signal_drift": CLICKSTREAM_SIGNAL_DRIFT_SQL,
 }

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from arrearscope.plans import datamart, datamart_sql
+from arrearscope.plans import datamart, datamart_sql, surveillance
 from arrearscope.streaming import jobs as streaming_jobs
 from frames import diff_rows, duckdb_rows
 
 TABLES = ["attributes", "financials", "clickstream", "lms"]
 JOBS = {
-    name: getattr(datamart, name, None) or getattr(streaming_jobs, name)
+    name: getattr(datamart, name, None) or getattr(surveillance, name, None) or getattr(streaming_jobs, name)
     for name in datamart_sql.QUERIES
 }
 
