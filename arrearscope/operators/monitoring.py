@@ -296,3 +296,30 @@ def feature_drift(
     """Stability index per group and feature against the rows ``baseline_filter`` selects."""
     base = fit_feature_baseline(values.where(baseline_filter), features, suffix)
     return feature_drift_against(values, features, base, groups, suffix)
+
+
+def exposure_weighted_loss(scored: DataFrame, amount: str, probability: str, label: str, groups: Sequence[str] = GROUPS) -> DataFrame:
+    """Exposure, expected defaulted amount (probability times amount) and, for
+    labelled loans, the observed defaulted amount, per group."""
+    groups = list(groups)
+    amt = F.col(amount)
+    labelled = F.col(label).isNotNull()
+    agg = scored.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum(amt).alias("exposure"),
+        F.sum(F.col(probability) * amt).alias("expected_default_amount"),
+        F.sum(F.when(labelled, amt)).alias("labelled_exposure"),
+        F.sum(F.when(F.col(label) == 1, amt).when(labelled, F.lit(0.0))).alias("observed_default_amount"),
+    )
+    return agg.select(
+        *groups,
+        "loan_count",
+        "exposure",
+        "expected_default_amount",
+        F.when(F.col("exposure") != 0, F.col("expected_default_amount") / F.col("exposure")).alias("expected_loss_rate"),
+        "labelled_exposure",
+        "observed_default_amount",
+        F.when(F.col("labelled_exposure") != 0, F.col("observed_default_amount") / F.col("labelled_exposure")).alias(
+            "observed_loss_rate"
+        ),
+    )

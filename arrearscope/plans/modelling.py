@@ -802,3 +802,16 @@ def monitoring_backfill(spark: SparkSession, source_dir: str, start: str | None
         )
     score_months(m, champion, sorted(present))
     return monitor_months(m, sorted(present))
+
+
+def expected_loss_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount at risk per application month and split: loan amounts weighted by the
+    deployed champion's default probability, beside the observed defaulted amount."""
+    m = _mart(spark, source_dir)
+    if not path_exists(spark, predictions_path(m)):
+        score_months(m, ensure_deployed(m), None)
+    preds = read_predictions(m).select("loan_id", "snapshot_date", "data_split", "default_probability")
+    amounts = m.feature_store().select("loan_id", "loan_amt")
+    labels = m.label_store().select("loan_id", "label")
+    scored = preds.join(amounts, "loan_id", "inner").join(labels, "loan_id", "left")
+    return monitoring.exposure_weighted_loss(scored, "loan_amt", "default_probability", "label")

@@ -118,3 +118,15 @@ def test_monthly_performance_pending_and_in_sample(spark):
     out = {r["data_split"]: r for r in monitoring.monthly_performance(df, "score", "label", 0.5).collect()}
     assert out["oot"]["observation_status"] == "labels_pending" and out["oot"]["recall"] is None
     assert out["train"]["observation_status"] == "in_sample_reference"
+
+
+def test_exposure_weighted_loss_matches_hand_sums(spark):
+    rows = [("m", "oot", 0.2, 1000.0, 1), ("m", "oot", 0.5, 3000.0, 0), ("m", "oot", 0.9, 500.0, None), ("n", "oot", 0.1, 0.0, None)]
+    df = spark.createDataFrame(rows, "snapshot_date string, data_split string, p double, amt double, label int")
+    out = {r["snapshot_date"]: r for r in monitoring.exposure_weighted_loss(df, "amt", "p", "label").collect()}
+    m = out["m"]
+    assert (m["loan_count"], m["exposure"], m["labelled_exposure"], m["observed_default_amount"]) == (3, 4500.0, 4000.0, 1000.0)
+    assert math.isclose(m["expected_default_amount"], 0.2 * 1000 + 0.5 * 3000 + 0.9 * 500)
+    assert math.isclose(m["observed_loss_rate"], 0.25)
+    n = out["n"]
+    assert n["expected_loss_rate"] is None and n["observed_default_amount"] is None and n["observed_loss_rate"] is None
