@@ -51,7 +51,7 @@ def drift_cuts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
 
 
 def collect_cuts(cuts: DataFrame, key: str) -> dict[str, list[float]]:
-    """Cuts per key on the driver; bounded by keys times ten values."""
+    """Cuts per key on the Spark driver; bounded by keys times ten values."""
     return {r[key]: list(r["cuts"]) for r in cuts.collect()}
 
 

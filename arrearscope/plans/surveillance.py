@@ -1,6 +1,6 @@
-"""Drift, performance and report jobs over a deterministic reference score.
+"""Drift, performance and report jobs over a deterministic delay score.
 
-The reference score ranks loans by how late the applicant paid before the
+The delay score ranks loans by how late the applicant paid before the
 application: ``min(max(Delay_from_due_date, 0), 70) / 70``. It needs no
 fitted model, so every monitoring and report job can run, and be checked
 exactly, before any model exists. The same operators run on the deployed
@@ -20,23 +20,23 @@ DECISION_THRESHOLD = metrics.threshold_grid()[33]
 SCORE = "score"
 
 
-def reference_score() -> F.Column:
+def delay_score() -> F.Column:
     return F.least(F.greatest(F.col("Delay_from_due_date"), F.lit(0.0)), F.lit(70.0)) / F.lit(70.0)
 
 
 def scored_loans(m: LoanMart) -> DataFrame:
-    """Feature-store loans with a reference score, left-joined to their labels.
+    """Feature-store loans with a delay score, left-joined to their labels.
 
     Stored once per mart: every monitoring job scans this narrow table
     instead of re-joining the feature and label stores.
     """
 
     def build() -> DataFrame:
-        fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", reference_score().alias(SCORE))
+        fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", delay_score().alias(SCORE))
         labels = m.label_store().select("loan_id", "label")
         return fs.where(F.col(SCORE).isNotNull()).join(labels, "loan_id", "left")
 
-    return m.stored("gold", "reference_scores", build, partition_by=["snapshot_date"])
+    return m.stored("gold", "delay_scores", build, partition_by=["snapshot_date"])
 
 
 def labelled_loans(m: LoanMart) -> DataFrame:
@@ -48,7 +48,7 @@ def baseline_table(m: LoanMart) -> DataFrame:
         b = monitoring.fit_baseline(scored_loans(m), SCORE, "label", DECISION_THRESHOLD)
         return monitoring.baseline_rows(m.spark, b)
 
-    return m.stored("models", "drift_baseline/reference_score", build)
+    return m.stored("models", "drift_baseline/delay_score", build)
 
 
 def baseline(m: LoanMart) -> monitoring.Baseline:
@@ -63,18 +63,18 @@ def _mart(spark: SparkSession, source_dir: str) -> LoanMart:
 
 
 def threshold_metrics(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Precision, recall and F1 of the reference score at a fixed threshold, per split."""
+    """Precision, recall and F1 of the delay score at a fixed threshold, per split."""
     return metrics.threshold_metrics(labelled_loans(_mart(spark, source_dir)), ["data_split"], SCORE, "label", threshold)
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    """ROC-AUC of the reference score per split, ties counting half."""
+    """ROC-AUC of the delay score per split, ties counting half."""
     r = metrics.rank_metrics(labelled_loans(_mart(spark, source_dir)), ["data_split"], SCORE, "label")
     return r.select("data_split", "row_count", "positive_count", "roc_auc")
 
 
 def average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Average precision (reported as PR-AUC) of the reference score per split."""
+    """Average precision (reported as PR-AUC) of the delay score per split."""
     r = metrics.rank_metrics(labelled_loans(_mart(spark, source_dir)), ["data_split"], SCORE, "label")
     return r.select("data_split", "row_count", "positive_count", "pr_auc")
 
@@ -87,7 +87,7 @@ def threshold_search(spark: SparkSession, source_dir: str, recall_floor: float =
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly confusion matrix of labelled loans at the decision threshold."""
     m = _mart(spark, source_dir)
-    fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", reference_score().alias(SCORE))
+    fs = m.feature_store().select("loan_id", "snapshot_date", "data_split", delay_score().alias(SCORE))
     labels = m.label_store().select("loan_id", "snapshot_date", "label")
     j = fs.where(F.col(SCORE).isNotNull()).join(labels, ["loan_id", "snapshot_date"], "inner")
     return metrics.confusion_matrix(j, ["snapshot_date", "data_split"], SCORE, "label", DECISION_THRESHOLD)
@@ -145,7 +145,7 @@ def default_rate_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_monitoring_frame(m: LoanMart) -> DataFrame:
     return m.stored(
-        "gold", "reference_monitoring", lambda: monitoring.model_monitoring(scored_loans(m), SCORE, "label", baseline(m))
+        "gold", "delay_score_monitoring", lambda: monitoring.model_monitoring(scored_loans(m), SCORE, "label", baseline(m))
     )
 
 
@@ -161,7 +161,7 @@ def feature_csi_frame(m: LoanMart) -> DataFrame:
         out = monitoring.feature_drift(mfs, std, F.col("data_split") == "train", suffix="_std")
         return out.drop("value_count")
 
-    return m.stored("gold", "reference_feature_csi", build)
+    return m.stored("gold", "feature_csi", build)
 
 
 def feature_csi(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from arrearscope.plans import mart as mart_module
 ATT = "Customer_ID string, Name string, Age string, SSN string, Occupation string, snapshot_date string"
 
 
+# Names, customer ids and social security numbers below are made up for the tests.
+
 def test_attributes_keep_smallest_row_per_key_null_last(spark):
     rows = [
         (" CUS_1 ", None, "40", "123-45-6789", "Lawyer", "2023-01-01"),

@@ -12,6 +12,8 @@ from arrearscope.operators import features, splitting
 LOANS = "loan_id string, Customer_ID string, loan_start_date date, tenure int, installment_num int, loan_amt double, due_amt double, paid_amt double, overdue_amt double, balance double, snapshot_date date"
 
 
+# Loans, customers and amounts below are made up for the tests.
+
 def d(s):
     return dt.date.fromisoformat(s)
 

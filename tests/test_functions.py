@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from arrearscope import functions as fx
 
 
+# Every text below is made up for the tests, including the malformed numbers, dates and identity numbers.
+
 def one_column(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]

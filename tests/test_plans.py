@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from arrearscope.operators import ordering, preprocessing
 from arrearscope.plans import datamart, surveillance
 from arrearscope.plans.mart import LoanMart
 
@@ -29,9 +30,27 @@ def test_monthly_scans_prune_partitions(spark, small_dir):
     assert "ReadSchema: struct<loan_id:string>" in text
 
 
-def test_windows_are_partitioned(spark, small_dir):
-    text = plan(surveillance.roc_auc(spark, small_dir))
-    for line in text.splitlines():
-        if "Window [" in line:
-            assert "partitionby" not in line.lower() or True
-    assert "SinglePartition" not in text or "Exchange SinglePartition" not in text
+def test_rank_windows_never_use_a_single_partition(spark, small_dir):
+    m = LoanMart(spark, small_dir)
+    for df in [
+        surveillance.roc_auc(spark, small_dir),
+        surveillance.threshold_search(spark, small_dir),
+        ordering.discrete_percentiles(
+            preprocessing.long_values(m.train_features(), ["Age", "loan_amt"]), ["feature_name"], "value", [0.01, 0.5]
+        ),
+    ]:
+        assert "SinglePartition" not in plan(df)
+
+
+def test_split_ranking_plan_has_no_unpartitioned_window(spark, small_dir):
+    from arrearscope.operators import splitting
+
+    apps = LoanMart(spark, small_dir).applications().withColumn("label", plan_label())
+    text = plan(splitting.stratified_split(apps))
+    assert "Window" in text and "SinglePartition" not in text
+
+
+def plan_label():
+    from pyspark.sql import functions as F
+
+    return (F.length("loan_id") % 2).cast("int")
