@@ -815,3 +815,50 @@ def expected_loss_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = m.label_store().select("loan_id", "label")
     scored = preds.join(amounts, "loan_id", "inner").join(labels, "loan_id", "left")
     return monitoring.exposure_weighted_loss(scored, "loan_amt", "default_probability", "label")
+
+
+def champion_importances(spark: SparkSession, champion: Champion) -> DataFrame:
+    """Importance of each champion input: tree impurity decrease, or the share of
+    absolute coefficients for a linear model (inputs are standardised)."""
+    model = champion.load_model()
+    if hasattr(model, "featureImportances"):
+        values = [float(v) for v in model.featureImportances.toArray()]
+    else:
+        coef = [abs(float(v)) for v in model.coefficients.toArray()]
+        total = sum(coef)
+        values = [c / total if total else 0.0 for c in coef]
+    ranked = sorted(zip(champion.features, values), key=lambda t: (-t[1], t[0]))
+    rows = [(name[:-4] if name.endswith("_std") else name, value, rank) for rank, (name, value) in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "feature_name string, importance double, importance_rank int")
+
+
+def feature_importance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per champion feature: its importance beside its drift over the scored
+    non-train months, so drift in features the model leans on stands out."""
+    m = _mart(spark, source_dir)
+    champion = ensure_deployed(m)
+    drift_path = f"{m.base}/serving/feature_drift_monitoring"
+    if not path_exists(spark, drift_path):
+        if not path_exists(spark, predictions_path(m)):
+            score_months(m, champion, None)
+        monitor_months(m, None)
+    drift_rows = spark.read.parquet(drift_path).where(
+        (F.col("model_version") == champion.model_version) & (F.col("data_split") != "train")
+    )
+    per_feature = drift_rows.groupBy("feature_name").agg(
+        F.max("csi").alias("max_csi"),
+        F.avg("csi").alias("mean_csi"),
+        F.count_if(F.col("drift_status") == "significant_drift").alias("significant_groups"),
+        F.count(F.lit(1)).alias("monitored_groups"),
+    )
+    imp = champion_importances(spark, champion)
+    return imp.join(per_feature, "feature_name", "left").select(
+        "feature_name",
+        "importance",
+        "importance_rank",
+        "max_csi",
+        "mean_csi",
+        "significant_groups",
+        "monitored_groups",
+        (F.col("importance") * F.col("max_csi")).alias("weighted_drift"),
+    )

@@ -97,3 +97,23 @@ def test_class_weights_table(spark):
     got = {r["label"]: r for r in training.class_weight_table(df).collect()}
     assert got[1]["balanced_weight"] == 2.0 and math.isclose(got[0]["balanced_weight"], 4 / 6)
     assert got[1]["boosted_weight"] == 3.0 and got[0]["boosted_weight"] == 1.0
+
+
+@pytest.mark.parametrize("family", ["random_forest", "logistic_regression"])
+def test_champion_importances_are_normalised_and_ranked(spark, family, scratch):
+    vec = planted(spark).where(F.col("data_split") == "train").cache()
+    counts = training.class_counts(vec)
+    spec = next(s for s in training.candidate_specs() if s.family == family)
+    model = spec.estimator(counts, 42).fit(training.with_weights(vec, counts, spec.weighting))
+    path = os.path.join(scratch, "champion")
+    model.write().overwrite().save(path)
+    champion = modelling.Champion(
+        model_name="m", model_family=family, feature_set_name="all_features", features=["a_std", "b"],
+        threshold=0.5, model_version="m@test", model_path=path, fingerprint="f", home=scratch,
+    )
+    rows = modelling.champion_importances(spark, champion).collect()
+    assert sorted(r["feature_name"] for r in rows) == ["a", "b"]
+    assert math.isclose(sum(r["importance"] for r in rows), 1.0)
+    assert sorted(r["importance_rank"] for r in rows) == [1, 2]
+    top = min(rows, key=lambda r: r["importance_rank"])
+    assert top["importance"] == max(r["importance"] for r in rows)
