@@ -67,7 +67,8 @@ def with_weights(df: DataFrame, counts: ClassCounts, scheme: str, label: str = "
 
 
 def assemble(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Model vectors over ``columns`` (NULL inputs become NaN-free zeros upstream)."""
+    """Model vectors over ``columns``; model inputs are never NULL (scaled values
+    are imputed, one-hot flags are 0 or 1)."""
     va = VectorAssembler(inputCols=list(columns), outputCol=FEATURES, handleInvalid="keep")
     return va.transform(df).select(*keep, FEATURES)
 
