@@ -130,3 +130,21 @@ def test_exposure_weighted_loss_matches_hand_sums(spark):
     assert math.isclose(m["observed_loss_rate"], 0.25)
     n = out["n"]
     assert n["expected_loss_rate"] is None and n["observed_default_amount"] is None and n["observed_loss_rate"] is None
+
+
+def test_all_zero_labels_are_pending_with_zero_observed_rate(spark):
+    rows = [("2024-05-01", "oot", 0.2, 0), ("2024-05-01", "oot", 0.7, 0), ("2024-05-01", "oot", 0.9, None)]
+    df = spark.createDataFrame(rows, "snapshot_date string, data_split string, score double, label int")
+    base = monitoring.Baseline([0.5], [0.5, 0.5], 0.25, 0.8, 0.6, 0.5)
+    row = monitoring.model_monitoring(df, "score", "label", base).collect()[0]
+    assert row["observation_status"] == "labels_pending" and row["recall"] is None and row["roc_auc"] is None
+    assert row["observed_default_rate"] == 0.0 and row["labelled_record_count"] == 2 and row["record_count"] == 3
+    assert math.isclose(row["default_rate_shift"], -0.25)
+    assert row["monitoring_status"] == row["data_drift_status"]
+    assert row["performance_drift_status"] == "labels_pending"
+
+
+def test_worst_status_ranks_statuses(spark):
+    df = spark.createDataFrame([("stable", "watch"), ("significant_drift", "stable"), ("stable", None)], "a string, b string")
+    got = [r[0] for r in df.select(drift.worst_status(F.col("a"), F.col("b"))).collect()]
+    assert got == ["watch", "significant_drift", "stable"]
