@@ -142,7 +142,7 @@ class CandidateSpec:
                 maxIter=p["rounds"],
                 maxDepth=p["max_depth"],
                 stepSize=p["learning_rate"],
-                maxBins=255,
+                maxBins=p["max_bins"],
                 seed=seed,
             )
         if self.family == "stochastic_boosting":
@@ -178,7 +178,7 @@ def candidate_specs() -> list[CandidateSpec]:
             CandidateSpec(
                 f"boosted_trees_r{rate:g}_n{rounds}_leaves{leaves}",
                 "boosted_trees",
-                {"learning_rate": rate, "rounds": rounds, "max_leaves": leaves, "max_depth": depth, "l2": 0.1},
+                {"learning_rate": rate, "rounds": rounds, "max_leaves": leaves, "max_depth": depth, "l2": 0.1, "max_bins": 32},
             )
         )
     for rounds, depth, rate in ((40, 3, 0.05), (55, 4, 0.05), (70, 4, 0.03)):
