@@ -323,3 +323,32 @@ def exposure_weighted_loss(scored: DataFrame, amount: str, probability: str, lab
             "observed_loss_rate"
         ),
     )
+
+
+def calibration_bins(scored: DataFrame, probability: str, label: str, bins: int = 10, groups: Sequence[str] = GROUPS) -> DataFrame:
+    """Reliability table: per group and equal-width probability bin, the mean
+    predicted probability beside the observed default rate of labelled loans.
+
+    Bins are fixed ranges of the probability itself ([0, 0.1), ..., [0.9, 1]),
+    so no ordering of the loans is needed.
+    """
+    groups = list(groups)
+    b = F.least(F.greatest(F.floor(F.col(probability) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    rows = scored.where(F.col(probability).isNotNull()).withColumn("probability_bin", b)
+    agg = rows.groupBy(*groups, "probability_bin").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.avg(probability).alias("mean_probability"),
+        F.count(F.col(label)).alias("labelled_count"),
+        F.avg(F.col(label).cast("double")).alias("observed_default_rate"),
+    )
+    return agg.select(
+        *groups,
+        "probability_bin",
+        (F.col("probability_bin") / F.lit(float(bins))).alias("bin_lower"),
+        ((F.col("probability_bin") + 1) / F.lit(float(bins))).alias("bin_upper"),
+        "loan_count",
+        "mean_probability",
+        "labelled_count",
+        "observed_default_rate",
+        (F.col("observed_default_rate") - F.col("mean_probability")).alias("calibration_gap"),
+    )

@@ -862,3 +862,14 @@ def feature_importance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         "monitored_groups",
         (F.col("importance") * F.col("max_csi")).alias("weighted_drift"),
     )
+
+
+def probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and split, the deployed champion's mean predicted probability
+    against the observed default rate in ten equal-width probability bins."""
+    m = _mart(spark, source_dir)
+    if not path_exists(spark, predictions_path(m)):
+        score_months(m, ensure_deployed(m), None)
+    preds = read_predictions(m).select("loan_id", "snapshot_date", "data_split", "default_probability")
+    labels = m.label_store().select("loan_id", "label")
+    return monitoring.calibration_bins(preds.join(labels, "loan_id", "left"), "default_probability", "label")

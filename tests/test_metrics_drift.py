@@ -148,3 +148,15 @@ def test_worst_status_ranks_statuses(spark):
     df = spark.createDataFrame([("stable", "watch"), ("significant_drift", "stable"), ("stable", None)], "a string, b string")
     got = [r[0] for r in df.select(drift.worst_status(F.col("a"), F.col("b"))).collect()]
     assert got == ["watch", "significant_drift", "stable"]
+
+
+def test_calibration_bins_by_probability_range(spark):
+    rows = [("m", "oot", 0.05, 0), ("m", "oot", 0.08, 1), ("m", "oot", 0.95, 1), ("m", "oot", 1.0, None), ("m", "oot", None, 1)]
+    df = spark.createDataFrame(rows, "snapshot_date string, data_split string, p double, label int")
+    got = {r["probability_bin"]: r for r in monitoring.calibration_bins(df, "p", "label").collect()}
+    assert set(got) == {0, 9}
+    low, high = got[0], got[9]
+    assert (low["loan_count"], low["labelled_count"], low["observed_default_rate"]) == (2, 2, 0.5)
+    assert math.isclose(low["mean_probability"], 0.065) and math.isclose(low["calibration_gap"], 0.435)
+    assert (high["loan_count"], high["labelled_count"], high["observed_default_rate"]) == (2, 1, 1.0)
+    assert (low["bin_lower"], low["bin_upper"], high["bin_upper"]) == (0.0, 0.1, 1.0)
