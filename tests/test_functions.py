@@ -75,3 +75,39 @@ def test_event_month_reads_text_month(spark):
     values = ["2023-01-31 23:59:59.999999", "2023-02-01 00:00:00", "2023-02-30 10:00:00", "garbage", None, "2023-03-05 10:00:00.5"]
     got = [d.isoformat() if d else None for d in one_column(spark, values, fx.event_month)]
     assert got == ["2023-01-01", "2023-02-01", None, None, None, "2023-03-01"]
+
+
+def _python_number(text):
+    """Plain restatement of the number rule: trim, drop '_' and ',', then a plain
+    decimal with optional exponent that is finite."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    s = text.strip(" ").replace("_", "").replace(",", "")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return None
+    v = float(s)
+    return v if math.isfinite(v) else None
+
+
+def test_clean_numeric_agrees_with_plain_rule_on_generated_texts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Generated texts mix number characters with separators and stray letters.
+    alphabet = st.sampled_from(list("0123456789.+-eE_, dxinfaNL"))
+    texts = st.lists(st.text(alphabet, min_size=0, max_size=8), min_size=50, max_size=50)
+    batches = []
+
+    @settings(max_examples=6, deadline=None, derandomize=True)
+    @given(texts)
+    def collect(values):
+        batches.append(values)
+
+    collect()
+    values = sorted({v for batch in batches for v in batch} | {"1e400", "-.5", "5.", "+1E+2", "1.2.3", "--1", "e5"})
+    got = one_column(spark, values, fx.clean_numeric)
+    for text, value in zip(values, got):
+        assert value == _python_number(text), text
