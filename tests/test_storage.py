@@ -74,3 +74,16 @@ def test_landing_keeps_rows_and_counts_months(spark, small_dir):
     totals = {r["source"]: r["n"] for r in counts.groupBy("source").agg(F.sum("row_count").alias("n")).collect()}
     m = LoanMart(spark, small_dir)
     assert totals == {name: m.source(name).count() for name in ["attributes", "financials", "clickstream", "lms"]}
+
+
+def test_layered_refresh_counts_match_the_jobs(spark, small_dir):
+    counts = {(r["layer"], r["table_name"]): r["row_count"] for r in datamart.medallion_refresh(spark, small_dir).collect()}
+    assert counts[("silver", "attributes")] == datamart.silver_attributes(spark, small_dir).count()
+    assert counts[("silver", "lms")] == datamart.silver_loans(spark, small_dir).count()
+    assert counts[("silver", "cleaning_audit_log")] == datamart.cleaning_audit_export(spark, small_dir).count()
+    assert counts[("gold", "label_store")] == datamart.label_store_build(spark, small_dir).count()
+    assert counts[("gold", "feature_store")] == datamart.feature_store_build(spark, small_dir).count()
+    assert counts[("gold", "model_feature_store")] == counts[("gold", "feature_store")]
+    assert counts[("bronze", "clickstream")] == LoanMart(spark, small_dir).source("clickstream").count()
+    again = {(r["layer"], r["table_name"]): r["row_count"] for r in datamart.medallion_refresh(spark, small_dir).collect()}
+    assert again == counts
