@@ -138,8 +138,9 @@ class Trainer:
     def __init__(self, m: LoanMart, parallelism: int | None = None) -> None:
         self.m = m
         self.spark = m.spark
-        # Fits are chains of small jobs; a few more threads than cores keeps them busy.
-        self.parallelism = parallelism or max(4, m.spark.sparkContext.defaultParallelism * 3 // 2)
+        # Fits are chains of small jobs; a few more threads than cores keeps them busy
+        # on small data, and on a cluster each fit already spans many tasks.
+        self.parallelism = parallelism or min(16, max(4, m.spark.sparkContext.defaultParallelism * 3 // 2))
         self._fingerprint: str | None = None
 
     def fingerprints(self) -> DataFrame:
