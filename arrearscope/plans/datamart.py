@@ -182,10 +182,12 @@ def duplicate_keys(spark: SparkSession, source_dir: str, strict: bool = False) -
         )
         key_cols = [f"k_{k}" for k in keys]
         typed = typed.dropna(subset=key_cols)
-        distinct_rows = typed.groupBy(*key_cols, *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
-        dup = distinct_rows.groupBy(*key_cols).agg(
-            F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows")
-        ).where(F.col("occurrences") >= 2)
+        # Find repeated keys on the narrow key columns first; only their rows are
+        # then compared in full to count distinct raw rows.
+        repeated = typed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+        rows = typed.join(repeated.select(*key_cols), key_cols, "left_semi")
+        distinct_rows = rows.groupBy(*key_cols, *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+        dup = distinct_rows.groupBy(*key_cols).agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
         dup = dup.select(
             F.lit(name).alias("table_name"),
             (F.col("k_Customer_ID") if "Customer_ID" in keys else F.lit(None).cast("string")).alias("Customer_ID"),
