@@ -87,3 +87,19 @@ def test_layered_refresh_counts_match_the_jobs(spark, small_dir):
     assert counts[("bronze", "clickstream")] == LoanMart(spark, small_dir).source("clickstream").count()
     again = {(r["layer"], r["table_name"]): r["row_count"] for r in datamart.medallion_refresh(spark, small_dir).collect()}
     assert again == counts
+
+
+def test_header_csv_sources_read_back_as_text(spark, small_dir, scratch):
+    from arrearscope.sources import read_csv_text
+
+    raw = LoanMart(spark, small_dir).source("financials")
+    path = os.path.join(scratch, "financials_csv")
+    raw.write.option("header", True).csv(path)
+    back = read_csv_text(spark, path, ["Customer_ID", "Annual_Income"], "financials")
+    assert back.columns == raw.columns
+    assert all(f.dataType.simpleString() == "string" for f in back.schema.fields)
+    # CSV has no NULL of its own: empty text and NULL both read back as NULL.
+    blanked = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
+    assert back.exceptAll(blanked).count() == 0 and blanked.exceptAll(back).count() == 0
+    with pytest.raises(MissingColumnsError, match="Nonexistent"):
+        read_csv_text(spark, path, ["Customer_ID", "Nonexistent"], "financials")
