@@ -29,3 +29,17 @@ def test_promotion_scoring_and_reruns(spark, small_dir):
     again = modelling.monthly_batch_scoring(spark, small_dir, month=month)
     assert again.count() == len(rows)
     assert modelling.read_predictions(m).count() == len(rows)
+
+
+def test_backfill_reruns_without_duplicates(spark, small_dir):
+    import pytest
+
+    with pytest.raises(ValueError):
+        modelling.monitoring_backfill(spark, small_dir, "2024-02-15", "2024-03-01")
+    first = modelling.monitoring_backfill(spark, small_dir, "2024-01-01", "2024-03-01").collect()
+    again = modelling.monitoring_backfill(spark, small_dir, "2024-01-01", "2024-03-01").collect()
+    keys = [(r["snapshot_date"], r["data_split"]) for r in again]
+    assert len(keys) == len(set(keys)) and sorted(keys) == sorted((r["snapshot_date"], r["data_split"]) for r in first)
+    assert {r["snapshot_date"].isoformat() for r in again} <= {"2024-01-01", "2024-02-01", "2024-03-01"}
+    statuses = {r["monitoring_status"] for r in again}
+    assert statuses <= {"stable", "watch", "significant_drift"}
