@@ -111,3 +111,30 @@ def test_clean_numeric_agrees_with_plain_rule_on_generated_texts(spark):
     got = one_column(spark, values, fx.clean_numeric)
     for text, value in zip(values, got):
         assert value == _python_number(text), text
+
+
+def test_clean_category_agrees_with_plain_rule_on_generated_texts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Generated texts mix placeholder pieces, underscores, spaces and letters.
+    pieces = st.sampled_from(["_", " ", "nan", "None", "null", "NULL", "!@9#%8", "a", "NM", "__", "x_y"])
+    texts = st.lists(st.lists(pieces, max_size=4).map("".join), min_size=40, max_size=40)
+    batches = []
+
+    @settings(max_examples=5, deadline=None, derandomize=True)
+    @given(texts)
+    def collect(values):
+        batches.append(values)
+
+    collect()
+    values = sorted({v for batch in batches for v in batch})
+    placeholders = {"", "_", "!@9#%8", "nan", "None", "null"}
+
+    def plain(text):
+        t = text.strip(" ")
+        return None if t in placeholders or set(t) == {"_"} else t
+
+    got = one_column(spark, values, fx.clean_category)
+    for text, value in zip(values, got):
+        assert value == plain(text), text
