@@ -97,11 +97,13 @@ def list_item_count(c: str | Column) -> Column:
 
 
 def duration_months(c: str | Column) -> Column:
-    """'10 Years and 9 Months' to 129; an absent part counts 0; NULL stays NULL."""
-    c = _col(c)
-    years = F.coalesce(F.regexp_extract(c, r"(\d+)\s+Years?", 1).try_cast("int"), F.lit(0))
-    months = F.coalesce(F.regexp_extract(c, r"(\d+)\s+Months?", 1).try_cast("int"), F.lit(0))
-    return F.when(c.isNotNull(), (years * 12 + months).cast("int"))
+    """'10 Years and 9 Months' to 129; an absent part counts 0; NULL, and a span too long for an integer, is NULL."""
+
+    def part(unit: str) -> Column:
+        number = F.regexp_extract(_col(c), rf"(\d+)\s+{unit}s?", 1)
+        return F.when(number == "", 0).otherwise(number.try_cast("bigint"))
+
+    return F.try_add(F.try_multiply(part("Year"), F.lit(12)), part("Month")).try_cast("int")
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,14 +73,25 @@ def assemble(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Data
     return va.transform(df).select(*keep, FEATURES)
 
 
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 250_000) -> DataFrame:
-    """Repartitions cached training vectors to about ``rows_per_partition`` rows each.
+#: Partitions of the training rows. MLlib seeds its sampling per partition, so this number is part of a model's definition.
+TRAINING_PARTITIONS = 4
 
-    Tree learners run several jobs per boosting round; tiny partitions only
-    add task overhead, while large inputs still spread over many tasks.
+
+def in_training_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deals rows to partitions by a hash of their loan and sorts them there.
+
+    The same rows then give the same model, however the table was stored. The
+    number of partitions never follows from the data; raise it for large ones.
     """
-    target = max(1, -(-rows // rows_per_partition))
-    return df.repartition(target)
+    return df.repartition(partitions, "loan_id").sortWithinPartitions("loan_id")
+
+
+def first_features(df: DataFrame, count: int, width: int) -> DataFrame:
+    """The same rows with the first ``count`` entries of their vectors."""
+    if count == width:
+        return df
+    whole = df.withColumnRenamed(FEATURES, "all_features")
+    return VectorSlicer(inputCol="all_features", outputCol=FEATURES, indices=list(range(count))).transform(whole).drop("all_features")
 
 
 def probability_of_default_column() -> F.Column:

@@ -140,7 +140,7 @@ def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
         entries = [
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.count_if(F.col(c).isNull() | (F.trim(F.col(c)) == "")).alias("missing_count"),
+                F.count_if(F.col(c).isNull() | (F.trim(F.col(c), F.lit(" \t\n\r\f\v")) == "")).alias("missing_count"),
             )
             for c in raw.columns
         ]
@@ -571,7 +571,7 @@ def read_loan_months(spark: SparkSession, path: str) -> DataFrame:
 def silver_loans_month_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored clean ledger after upserting every delivered month once."""
     m = mart(spark, source_dir)
-    path = m.path("silver", "lms_by_month")
+    path = f"{m.home}/silver/lms_by_month"
     upsert_loan_months(m.source("lms"), path)
     return read_loan_months(spark, path)
 

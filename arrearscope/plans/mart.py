@@ -6,8 +6,11 @@ layer's stored output instead of recomputing its lineage. A stored table is
 reused while its write is complete; ``rebuild=True`` forces a fresh write,
 and a write that was stopped midway is redone.
 
-Stored tables are keyed by the source folder and by a digest of this
-package's code, so a code change never serves tables built by older code.
+Derived tables are keyed by a digest of the code that builds them and by the
+state of the source files below them, so neither older code nor older data is
+ever served: new rows or a new month give new tables. What must outlive both
+(models, registry, predictions, monitoring and stream progress) lies under a
+path that depends on the source folder alone.
 The session setting ``arrearscope.namespace`` (default ``default``)
 separates independent runs that share one storage folder.
 """
@@ -16,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -30,8 +32,10 @@ from arrearscope.sources import (
     export_csv,
     is_complete,
     land,
+    qualified,
     read_parquet_text,
     read_table,
+    source_state,
     storage_root,
     text_schema,
     write_table,
@@ -42,7 +46,7 @@ from arrearscope.sources.storage import read_text_file, write_text_file
 def _code_digest() -> str:
     root = Path(__file__).resolve().parent.parent
     h = hashlib.sha1()
-    for p in sorted(root.rglob("*.py")):
+    for p in sorted(p for part in ("functions", "operators", "plans", "sources") for p in (root / part).rglob("*.py")):
         h.update(p.relative_to(root).as_posix().encode())
         h.update(p.read_bytes())
     return h.hexdigest()[:12]
@@ -90,15 +94,19 @@ class LoanMart:
         self.from_bronze = from_bronze
         base = (root or storage_root(spark)).rstrip("/")
         namespace = spark.conf.get(NAMESPACE_CONF, "default")
-        key = hashlib.sha1(f"{os.path.abspath(self.source_dir)}|{CODE_DIGEST}|{from_bronze}".encode()).hexdigest()[:16]
-        self.base = f"{base}/arrearscope/{namespace}/mart/{key}"
+        key = hashlib.sha1(qualified(spark, self.source_dir).encode()).hexdigest()[:16]
+        self.home = f"{base}/arrearscope/{namespace}/mart/{key}"
+        self.states = {name: source_state(spark, f"{self.source_dir}/{name}.parquet") for name in S.SOURCES}
         self._tables: dict[str, DataFrame] = {}
         self._rebuilt: set[str] = set()
 
     # --- storage ---------------------------------------------------------
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.base}/{layer}/{name}"
+        """Where a derived table lies: one of a single source depends on that source's files only."""
+        below = [self.states[name]] if layer in ("bronze", "silver") and name in self.states else list(self.states.values())
+        key = hashlib.sha1("|".join([CODE_DIGEST, str(self.from_bronze), *below]).encode()).hexdigest()[:16]
+        return f"{self.home}/tables/{key}/{layer}/{name}"
 
     def is_stored(self, layer: str, name: str) -> bool:
         path = self.path(layer, name)

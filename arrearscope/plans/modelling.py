@@ -1,15 +1,17 @@
 """Model jobs: ranking, the candidate sweep, governance, promotion, scoring, monitoring.
 
-Trained state is stored next to the mart: each training run lives under a
-content fingerprint of its inputs, so retraining on unchanged tables reuses
-the stored sweep. Promotion decisions are appended to a registry table;
+Trained state outlives the mart's derived tables: each training run lives under
+a content fingerprint of its inputs and a digest of the code, so retraining on
+unchanged tables reuses the stored sweep, unless a fresh run is asked for. Promotion decisions are appended to a registry table;
 the deployed champion is the latest decision's champion. Predictions and
 monitoring tables are partitioned by month and upserted one month at a time.
 """
 
 from __future__ import annotations
 
+import functools
 import json
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -18,13 +20,15 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from py4j.protocol import Py4JError, Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrearscope.operators import metrics, monitoring, training
+from arrearscope.operators import metrics, monitoring, preprocessing, training
 from arrearscope.operators.fingerprint import combine_fingerprints, content_fingerprint
 from arrearscope.plans import schema as S
-from arrearscope.plans.mart import LoanMart
+from arrearscope.plans.mart import CODE_DIGEST, LoanMart
 from arrearscope.sources import is_complete, materialize, path_exists, read_table, upsert_partitions
 from arrearscope.sources.storage import read_text_file, write_text_file
 
@@ -133,10 +137,15 @@ def select_champion_row(evaluation: DataFrame):
 
 
 class Trainer:
-    """Runs and stores one training sweep over a mart's modelling set."""
+    """Runs and stores one training sweep over a mart's modelling set.
 
-    def __init__(self, m: LoanMart, parallelism: int | None = None) -> None:
+    ``fresh`` names a run of its own, which trains anew even if a sweep over
+    the same inputs is stored.
+    """
+
+    def __init__(self, m: LoanMart, parallelism: int | None = None, fresh: str = "") -> None:
         self.m = m
+        self.fresh = fresh
         self.spark = m.spark
         # Fits are chains of small jobs; a few more threads than cores keeps them busy
         # on small data, and on a cluster each fit already spans many tasks.
@@ -161,9 +170,14 @@ class Trainer:
             self._fingerprint = fps.where(F.col("table_name") == "all").collect()[0]["content_hash"]
         return self._fingerprint
 
+    @property
+    def run(self) -> str:
+        """Names the run by its inputs, its code and, for a fresh one, itself."""
+        return "-".join(filter(None, [self.fingerprint()[:12], CODE_DIGEST[:6], self.fresh]))
+
     @property
     def home(self) -> str:
-        return f"{self.m.base}/models/runs/{self.fingerprint()[:20]}"
+        return f"{self.m.home}/models/runs/{self.run}"
 
     def modelling(self) -> tuple[DataFrame, list[str]]:
         inputs = self.m.model_input_columns()
@@ -179,7 +193,7 @@ class Trainer:
             ranked = training.feature_importance_ranking(vec, inputs, counts, S.SEED)
             return self.spark.createDataFrame(ranked, "feature_name string, importance double, rank int")
 
-        return self.m.stored("models", f"runs/{self.fingerprint()[:20]}/feature_ranking", build)
+        return self.m.stored("models", "feature_ranking", build)
 
     def budgets(self) -> list[tuple[str, list[str]]]:
         ranked = [r["feature_name"] for r in self.ranking().orderBy("rank").collect()]
@@ -191,13 +205,17 @@ class Trainer:
         return self.spark.createDataFrame(rows, "feature_set_name string, feature_count int, feature_name string, rank int")
 
     def _vectors(self) -> dict[str, DataFrame]:
+        """One vector per loan for each feature set.
+
+        All inputs are cached once, in the order of their ranks; smaller sets
+        are the first entries of that vector.
+        """
         ms, _ = self.modelling()
-        keep = ["loan_id", "data_split", "snapshot_date", "label"]
-        rows = ms.count()
-        out = {}
-        for name, cols in self.budgets():
-            out[name] = training.right_sized(training.assemble(ms, cols, keep), rows).persist()
-        return out
+        budgets = self.budgets()
+        ranked = max((columns for _, columns in budgets), key=len)
+        whole = training.assemble(ms, ranked, ["loan_id", "data_split", "snapshot_date", "label"])
+        self.cached = training.in_training_layout(whole).persist()
+        return {name: training.first_features(self.cached, len(columns), len(ranked)) for name, columns in budgets}
 
     def fit_candidates(self, families: set[str] | None = None, names: set[str] | None = None):
         """Fits every spec on every feature set; returns [(spec, set name, features, model)].
@@ -284,32 +302,39 @@ class Trainer:
         )
         return governance_columns(ev).select(*EVALUATION_COLUMNS)
 
-    def sweep(self):
-        """Fits all candidates once and stores their scores, coefficients and evaluation.
+    def sweep(self) -> DataFrame:
+        """The stored evaluation of all candidates, fitted first when absent.
 
-        Returns (evaluation, fitted models, vectors); models are None when the
-        stored sweep is reused.
+        Their scores and coefficients are stored with it, and so is the best
+        one as the champion, if any passes the recall gate.
         """
         home = self.home
         if is_complete(self.spark, f"{home}/evaluation") and is_complete(self.spark, f"{home}/candidate_scores"):
-            return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS), None, None
+            return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS)
         fitted, vectors = self.fit_candidates()
         scores = materialize(self.scores(fitted, vectors), f"{home}/candidate_scores")
         materialize(logistic_coefficients(fitted, self.spark), f"{home}/logistic_coefficients")
         evaluation = materialize(self.evaluate(scores, fitted), f"{home}/evaluation").select(*EVALUATION_COLUMNS)
-        return evaluation, fitted, vectors
+        try:
+            self.store_champion(select_champion_row(evaluation), fitted, vectors)
+        except NoChampionError:
+            self.cached.unpersist()
+        return evaluation
 
     def train(self) -> tuple[DataFrame, Champion]:
-        """The stored sweep and champion for these inputs, trained first when absent."""
+        """The stored sweep and its champion; fails when no candidate passes the recall gate."""
+        evaluation = self.sweep()
+        best = select_champion_row(evaluation)
+        text = read_text_file(self.spark, f"{self.home}/champion.json")
+        if text is not None:
+            return evaluation, Champion.from_json(text)
+        # A run that stopped between its evaluation and its champion fits that one again.
+        return evaluation, self.store_champion(best, *self.fit_candidates(names={best["model_name"]}))
+
+    def store_champion(self, best, fitted, vectors) -> Champion:
+        """Stores the fitted model of an evaluation row, with its baselines and its preprocessing."""
         home = self.home
         meta_path = f"{home}/champion.json"
-        text = read_text_file(self.spark, meta_path)
-        if text is not None and is_complete(self.spark, f"{home}/evaluation"):
-            return read_table(self.spark, f"{home}/evaluation", columns=EVALUATION_COLUMNS), Champion.from_json(text)
-        evaluation, fitted, vectors = self.sweep()
-        best = select_champion_row(evaluation)
-        if fitted is None:
-            fitted, vectors = self.fit_candidates(names={best["model_name"]})
         spec, set_name, cols, model = next(f for f in fitted if f"{f[0].base_model_name}__{f[1]}" == best["model_name"])
         model_path = f"{home}/champion_model"
         model.write().overwrite().save(model_path)
@@ -319,7 +344,7 @@ class Trainer:
             feature_set_name=set_name,
             features=list(cols),
             threshold=float(best["decision_threshold"]),
-            model_version=f"{best['model_name']}@{self.fingerprint()[:12]}",
+            model_version=f"{best['model_name']}@{self.run}",
             model_path=model_path,
             fingerprint=self.fingerprint(),
             home=home,
@@ -327,10 +352,9 @@ class Trainer:
         self.store_baselines(champion, model, vectors[set_name])
         materialize(self.m.numeric_stats(), f"{home}/numeric_stats")
         materialize(self.m.categorical_mappings(), f"{home}/categorical_mappings")
-        for v in vectors.values():
-            v.unpersist()
+        self.cached.unpersist()
         write_text_file(self.spark, meta_path, champion.to_json())
-        return evaluation, champion
+        return champion
 
     def store_baselines(self, champion: Champion, model, vectors: DataFrame) -> None:
         """Score baseline (train bins, train default rate, validation recall and
@@ -361,7 +385,7 @@ DECISION_COLUMNS = ["challenger_name", "incumbent_name", "promoted", "reason", "
 
 
 def registry_path(m: LoanMart) -> str:
-    return f"{m.base}/models/registry"
+    return f"{m.home}/models/registry"
 
 
 def read_registry(m: LoanMart) -> DataFrame | None:
@@ -389,17 +413,24 @@ def _tuple_metrics(row) -> tuple:
     )
 
 
+def _rounded(figures: tuple) -> tuple:
+    """Metrics without the last digits, which depend on the order of summation."""
+    return tuple(round(float(x), 9) for x in figures)
+
+
 def score_incumbent(m: LoanMart, incumbent: Champion) -> tuple | None:
     """The incumbent's validation metrics on the current rows at its own threshold,
     or None when it cannot score the current features."""
-    ms, inputs = Trainer(m).modelling()
-    if any(c not in ms.columns for c in incumbent.features):
-        return None
     try:
         model = incumbent.load_model()
-    except Exception:
+        current = champion_inputs(m, incumbent).where(F.col("data_split") == "validation")
+        missing = set(incumbent.features) - set(current.columns)
+    except (AnalysisException, Py4JJavaError, Py4JError):
         return None
-    val = training.assemble(ms.where(F.col("data_split") == "validation"), incumbent.features, ["loan_id", "label"])
+    if missing:
+        return None
+    labelled = current.join(m.label_store().select("loan_id", "snapshot_date", "label"), ["loan_id", "snapshot_date"])
+    val = training.assemble(labelled, incumbent.features, ["loan_id", "label"])
     scored = model.transform(val).select(
         "loan_id", "label", training.probability_of_default_column().alias("default_probability")
     )
@@ -423,14 +454,13 @@ def promote(m: LoanMart, evaluation: DataFrame, challenger: Champion, now: datet
         inc = score_incumbent(m, incumbent)
         if inc is None:
             promoted, reason = True, "incompatible_incumbent"
-        elif challenger_tuple > inc:
+        elif _rounded(challenger_tuple) > _rounded(inc):
             promoted, reason = True, "challenger_better"
         else:
             promoted, reason = False, "incumbent_kept"
     winner = challenger if promoted else incumbent
     reg = read_registry(m)
     seq = 1 if reg is None else (reg.agg(F.max("decision_seq")).collect()[0][0] or 0) + 1
-    stamp = (now or datetime.now(timezone.utc)).replace(tzinfo=None)
     row = [
         (
             seq,
@@ -444,7 +474,7 @@ def promote(m: LoanMart, evaluation: DataFrame, challenger: Champion, now: datet
             winner.model_version,
             winner.to_json(),
             challenger.fingerprint,
-            stamp,
+            utc_time(now),
         )
     ]
     m.spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(registry_path(m))
@@ -481,7 +511,28 @@ PREDICTION_COLUMNS = [
 
 
 def predictions_path(m: LoanMart) -> str:
-    return f"{m.base}/serving/predictions"
+    return f"{m.home}/serving/predictions"
+
+
+def utc_time(now: datetime | None) -> datetime:
+    """A time, or the present one, in UTC without a zone; a time without a zone is taken as UTC."""
+    now = now or datetime.now(timezone.utc)
+    return now.astimezone(timezone.utc).replace(tzinfo=None) if now.tzinfo else now
+
+
+def _in_months(df: DataFrame, months: list[str] | None) -> DataFrame:
+    return df if months is None else df.where(F.col("snapshot_date").isin(*[_month_literal(x) for x in months]))
+
+
+def champion_inputs(m: LoanMart, champion: Champion) -> DataFrame:
+    """The feature store, scaled and encoded as when the champion was trained.
+
+    New loans can shift the statistics that the mart fits on its train split;
+    a deployed model keeps the ones it has learnt with.
+    """
+    stats = read_table(m.spark, f"{champion.home}/numeric_stats").collect()
+    vocabulary = read_table(m.spark, f"{champion.home}/categorical_mappings").collect()
+    return preprocessing.apply_one_hot(preprocessing.apply_numeric_scaling(m.feature_store(), stats), vocabulary)
 
 
 def _month_literal(month: str | date) -> F.Column:
@@ -492,11 +543,9 @@ def score_months(m: LoanMart, champion: Champion, months: list[str] | None, now:
     """Scores the given months (all when None) and upserts their prediction partitions."""
     if champion is None:
         raise NoChampionError("no champion is deployed")
-    mfs = m.model_feature_store()
-    rows = mfs if months is None else mfs.where(F.col("snapshot_date").isin(*[_month_literal(x) for x in months]))
+    rows = _in_months(champion_inputs(m, champion), months)
     if rows.limit(1).count() == 0:
         raise ValueError("no loans to score for the requested months")
-    stamp = (now or datetime.now(timezone.utc)).replace(tzinfo=None, microsecond=0)
     vec = training.assemble(rows, champion.features, ["loan_id", "Customer_ID", "snapshot_date", "data_split"])
     scored = champion.load_model().transform(vec)
     p = training.probability_of_default_column()
@@ -510,7 +559,7 @@ def score_months(m: LoanMart, champion: Champion, months: list[str] | None, now:
         p.alias("default_probability"),
         F.lit(champion.threshold).alias("decision_threshold"),
         (p >= F.lit(champion.threshold)).cast("int").alias("predicted_label"),
-        F.lit(stamp).cast("timestamp").alias("prediction_created_at_utc"),
+        F.lit(utc_time(now).isoformat(sep=" ") + "+00:00").cast("timestamp").alias("prediction_created_at_utc"),
     )
     upsert_partitions(out, predictions_path(m), ["snapshot_date"])
     return read_predictions(m, months)
@@ -522,74 +571,76 @@ def read_predictions(m: LoanMart, months: list[str] | None = None) -> DataFrame:
         "default_probability double, decision_threshold double, predicted_label int, "
         "prediction_created_at_utc timestamp, snapshot_date date"
     )
-    df = m.spark.read.schema(schema).parquet(predictions_path(m)).select(*PREDICTION_COLUMNS)
-    if months is not None:
-        df = df.where(F.col("snapshot_date").isin(*[_month_literal(x) for x in months]))
-    return df
+    if not path_exists(m.spark, predictions_path(m)):
+        return m.spark.createDataFrame([], schema).select(*PREDICTION_COLUMNS)
+    return _in_months(m.spark.read.schema(schema).parquet(predictions_path(m)).select(*PREDICTION_COLUMNS), months)
+
+
+def champion_predictions(m: LoanMart, champion: Champion) -> DataFrame:
+    """The champion's predictions for every loan of the feature store.
+
+    Months with loans that it has not scored yet, be they new or scored by an
+    earlier model, are scored first.
+    """
+    own = F.col("model_version") == champion.model_version
+    loans = m.feature_store().select("loan_id", "snapshot_date")
+    unscored = loans.join(read_predictions(m).where(own), ["loan_id", "snapshot_date"], "left_anti")
+    months = sorted(row[0].isoformat() for row in unscored.select("snapshot_date").distinct().collect())
+    if months:
+        score_months(m, champion, months)
+    return read_predictions(m).where(own)
 
 
 MONITORING_TABLE_COLUMNS = ["snapshot_date", "data_split", "model_name", "model_version", *monitoring.MONITORING_COLUMNS[2:]]
 
 
+FEATURE_DRIFT_COLUMNS = [
+    "snapshot_date",
+    "data_split",
+    "model_name",
+    "model_version",
+    "feature_name",
+    "csi",
+    "drift_status",
+    "baseline_mean",
+    "current_mean",
+    "baseline_stddev",
+    "current_stddev",
+]
+
+
+def monitoring_tables(m: LoanMart, champion: Champion, predictions: DataFrame, months: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    """Model monitoring and feature drift of one model's predictions.
+
+    Labels and features are read for the same months only.
+    """
+    keys = ["loan_id", "snapshot_date"]
+    labels = _in_months(m.label_store(), months).select(*keys, "label")
+    scored = predictions.join(labels, keys, "left")
+    model = monitoring.model_monitoring(scored, "default_probability", "label", load_baseline(m.spark, champion))
+    inputs = _in_months(champion_inputs(m, champion), months).join(predictions.select(*keys), keys, "left_semi")
+    drift = monitoring.feature_drift_against(inputs, champion.features, read_table(m.spark, f"{champion.home}/feature_baseline"))
+    named = {"model_name": F.lit(champion.model_name), "model_version": F.lit(champion.model_version)}
+    return model.withColumns(named).select(*MONITORING_TABLE_COLUMNS), drift.withColumns(named).select(*FEATURE_DRIFT_COLUMNS)
+
+
 def monitor_months(m: LoanMart, months: list[str] | None) -> DataFrame:
     """Monitoring rows for stored predictions of the given months, upserted by month."""
-    if not path_exists(m.spark, predictions_path(m)):
-        raise ValueError("no stored predictions to monitor")
     preds = read_predictions(m, months)
     versions = [r[0] for r in preds.select("model_version").distinct().collect()]
     if not versions:
         raise ValueError("no stored predictions for the requested months")
-    if months is not None:
-        stray = preds.where(~F.col("snapshot_date").isin(*[_month_literal(x) for x in months])).limit(1).count()
-        if stray:
-            raise ValueError("predictions outside the requested months")
-    labels = m.label_store().select("loan_id", "label")
-    mon_parts, feat_parts = [], []
-    for version in versions:
-        pv = preds.where(F.col("model_version") == version)
-        champion = _champion_for_version(m, version)
-        baseline = load_baseline(m.spark, champion)
-        scored = pv.join(labels, "loan_id", "left")
-        mon = monitoring.model_monitoring(scored, "default_probability", "label", baseline)
-        mon = mon.withColumn("model_name", F.lit(champion.model_name)).withColumn("model_version", F.lit(version))
-        mon_parts.append(mon.select(*MONITORING_TABLE_COLUMNS))
-        mfs = m.model_feature_store().join(pv.select("loan_id"), "loan_id", "left_semi")
-        fb = read_table(m.spark, f"{champion.home}/feature_baseline")
-        fd = monitoring.feature_drift_against(mfs, champion.features, fb)
-        fd = fd.withColumn("model_name", F.lit(champion.model_name)).withColumn("model_version", F.lit(version))
-        feat_parts.append(fd)
-    mon_all = mon_parts[0]
-    for p in mon_parts[1:]:
-        mon_all = mon_all.unionByName(p)
-    feat_all = feat_parts[0]
-    for p in feat_parts[1:]:
-        feat_all = feat_all.unionByName(p)
-    upsert_partitions(mon_all, f"{m.base}/serving/model_monitoring", ["snapshot_date"])
-    upsert_partitions(
-        feat_all.select(
-            "snapshot_date",
-            "data_split",
-            "model_name",
-            "model_version",
-            "feature_name",
-            "csi",
-            "drift_status",
-            "baseline_mean",
-            "current_mean",
-            "baseline_stddev",
-            "current_stddev",
-        ),
-        f"{m.base}/serving/feature_drift_monitoring",
-        ["snapshot_date"],
-    )
+    tables = [
+        monitoring_tables(m, _champion_for_version(m, version), preds.where(F.col("model_version") == version), months)
+        for version in versions
+    ]
+    for name, parts in zip(("model_monitoring", "feature_drift_monitoring"), zip(*tables)):
+        upsert_partitions(functools.reduce(DataFrame.unionByName, parts), f"{m.home}/serving/{name}", ["snapshot_date"])
     return read_monitoring(m, months)
 
 
 def read_monitoring(m: LoanMart, months: list[str] | None = None) -> DataFrame:
-    df = m.spark.read.parquet(f"{m.base}/serving/model_monitoring").select(*MONITORING_TABLE_COLUMNS)
-    if months is not None:
-        df = df.where(F.col("snapshot_date").isin(*[_month_literal(x) for x in months]))
-    return df
+    return _in_months(m.spark.read.parquet(f"{m.home}/serving/model_monitoring").select(*MONITORING_TABLE_COLUMNS), months)
 
 
 def _champion_for_version(m: LoanMart, version: str) -> Champion:
@@ -638,9 +689,7 @@ def feature_budgets(spark: SparkSession, source_dir: str) -> DataFrame:
 def _family_scores(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     """Validation and test scores of one family, from the stored sweep (run first when absent)."""
     trainer = Trainer(_mart(spark, source_dir))
-    _, _, vectors = trainer.sweep()
-    for v in (vectors or {}).values():
-        v.unpersist()
+    trainer.sweep()
     scores = read_table(spark, f"{trainer.home}/candidate_scores")
     return scores.where(F.col("model_name").startswith(family + "_")).select(
         "model_name", "loan_id", "data_split", "default_probability"
@@ -676,9 +725,7 @@ def logistic_coefficients(fitted, spark: SparkSession) -> DataFrame:
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficients of the three balanced L2 logistic regressions per feature set."""
     trainer = Trainer(_mart(spark, source_dir))
-    _, _, vectors = trainer.sweep()
-    for v in (vectors or {}).values():
-        v.unpersist()
+    trainer.sweep()
     return read_table(spark, f"{trainer.home}/logistic_coefficients")
 
 
@@ -710,6 +757,38 @@ def challenger_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
     return promote(m, evaluation, challenger).orderBy("decision_seq").select(*DECISION_COLUMNS)
 
 
+def champion_refresh(spark: SparkSession, source_dir: str, force: bool = True) -> DataFrame:
+    """Trains fresh challengers on current data and deploys the best only if it beats the champion.
+
+    Without ``force`` nothing is trained while a champion is deployed. Returns
+    one row that says what was done.
+    """
+    m = _mart(spark, source_dir)
+    previous = deployed_champion(m)
+    challenger, candidates, promoted = None, 0, False
+    if force or previous is None:
+        evaluation, challenger = Trainer(m, fresh=uuid.uuid4().hex[:8]).train()
+        candidates = evaluation.where(F.col("dataset") == "validation").count()
+        promoted = promote(m, evaluation, challenger).orderBy(F.desc("decision_seq")).first()["promoted"]
+    champion = deployed_champion(m)
+    row = (
+        force,
+        challenger is not None,
+        candidates,
+        previous.model_name if previous else None,
+        previous.model_version if previous else None,
+        challenger.model_name if challenger else None,
+        promoted,
+        champion.model_name,
+        champion.model_version,
+    )
+    return spark.createDataFrame(
+        [row],
+        "forced boolean, trained boolean, candidate_count int, previous_champion_name string, previous_champion_version string, "
+        "challenger_name string, promoted boolean, champion_name string, champion_version string",
+    )
+
+
 def feature_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best recall-gated validation candidate per feature count."""
     evaluation, _ = Trainer(_mart(spark, source_dir)).train()
@@ -770,10 +849,8 @@ def monthly_batch_scoring(spark: SparkSession, source_dir: str, month: str | Non
 def monthly_monitoring(spark: SparkSession, source_dir: str, month: str | None = None) -> DataFrame:
     """Monitoring of the stored predictions of one month (all when absent), upserted by month."""
     m = _mart(spark, source_dir)
-    months = None if month is None else [month]
-    if not path_exists(spark, predictions_path(m)):
-        score_months(m, ensure_deployed(m), None)
-    return monitor_months(m, months)
+    champion_predictions(m, ensure_deployed(m))
+    return monitor_months(m, None if month is None else [month])
 
 
 def monitoring_backfill(spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -798,9 +875,7 @@ def monitoring_backfill(spark: SparkSession, source_dir: str, start: str | None
         .collect()
     ]
     if not present:
-        return read_monitoring(m, []) if path_exists(spark, f"{m.base}/serving/model_monitoring") else spark.createDataFrame(
-            [], ", ".join(f"{c} string" for c in MONITORING_TABLE_COLUMNS)
-        )
+        return monitoring_tables(m, champion, read_predictions(m).limit(0), months)[0]
     score_months(m, champion, sorted(present))
     return monitor_months(m, sorted(present))
 
@@ -809,9 +884,7 @@ def expected_loss_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount at risk per application month and split: loan amounts weighted by the
     deployed champion's default probability, beside the observed defaulted amount."""
     m = _mart(spark, source_dir)
-    if not path_exists(spark, predictions_path(m)):
-        score_months(m, ensure_deployed(m), None)
-    preds = read_predictions(m).select("loan_id", "snapshot_date", "data_split", "default_probability")
+    preds = champion_predictions(m, ensure_deployed(m)).select("loan_id", "snapshot_date", "data_split", "default_probability")
     amounts = m.feature_store().select("loan_id", "loan_amt")
     labels = m.label_store().select("loan_id", "label")
     scored = preds.join(amounts, "loan_id", "inner").join(labels, "loan_id", "left")
@@ -838,11 +911,9 @@ def feature_importance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     non-train months, so drift in features the model leans on stands out."""
     m = _mart(spark, source_dir)
     champion = ensure_deployed(m)
-    drift_path = f"{m.base}/serving/feature_drift_monitoring"
-    if not path_exists(spark, drift_path):
-        if not path_exists(spark, predictions_path(m)):
-            score_months(m, champion, None)
-        monitor_months(m, None)
+    drift_path = f"{m.home}/serving/feature_drift_monitoring"
+    champion_predictions(m, champion)
+    monitor_months(m, None)
     drift_rows = spark.read.parquet(drift_path).where(
         (F.col("model_version") == champion.model_version) & (F.col("data_split") != "train")
     )
@@ -869,8 +940,6 @@ def probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and split, the deployed champion's mean predicted probability
     against the observed default rate in ten equal-width probability bins."""
     m = _mart(spark, source_dir)
-    if not path_exists(spark, predictions_path(m)):
-        score_months(m, ensure_deployed(m), None)
-    preds = read_predictions(m).select("loan_id", "snapshot_date", "data_split", "default_probability")
+    preds = champion_predictions(m, ensure_deployed(m)).select("loan_id", "snapshot_date", "data_split", "default_probability")
     labels = m.label_store().select("loan_id", "label")
     return monitoring.calibration_bins(preds.join(labels, "loan_id", "left"), "default_probability", "label")

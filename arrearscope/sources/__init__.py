@@ -15,7 +15,9 @@ from arrearscope.sources.storage import (
     is_complete,
     materialize,
     path_exists,
+    qualified,
     read_table,
+    source_state,
     storage_root,
     upsert_partitions,
     write_table,
@@ -31,9 +33,11 @@ __all__ = [
     "landed_month_counts",
     "materialize",
     "path_exists",
+    "qualified",
     "read_csv_text",
     "read_parquet_text",
     "read_table",
+    "source_state",
     "storage_root",
     "text_schema",
     "upsert_partitions",

@@ -7,6 +7,7 @@ stopped midway is redone on the next run instead of being read half-done.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Sequence
 
@@ -50,6 +51,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from every working directory."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def source_state(spark: SparkSession, path: str) -> str:
+    """A digest of a table's files: their paths, sizes and modification times.
+
+    It changes whenever files are added, removed or rewritten. A missing
+    table has a state of its own.
+    """
+    fs, hpath = _fs_path(spark, path)
+    files, folders = [], [hpath] if fs.exists(hpath) else []
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                files.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:12]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds a finished write."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

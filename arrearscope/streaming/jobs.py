@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.operators import cleaning
+from arrearscope.operators.features import arrears
 from arrearscope.plans import schema as S
 from arrearscope.plans.mart import LoanMart
 from arrearscope.sources import text_schema
@@ -27,8 +28,10 @@ LABEL_SCHEMA = (
 )
 
 
-def _raw_stream(spark: SparkSession, path: str, columns: list[str], files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(text_schema(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def _raw_stream(spark: SparkSession, path: str, columns: list[str], files_per_batch: int | None) -> DataFrame:
+    """Raw rows as they arrive; a batch takes all files there are unless their number is limited."""
+    reader = spark.readStream.schema(text_schema(columns))
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -41,7 +44,7 @@ def table_glob(source_dir: str, name: str) -> str:
 
 
 def _stream_home(m: LoanMart, name: str) -> tuple[str, str]:
-    base = f"{m.base}/streams/{name}"
+    base = f"{m.home}/streams/{name}"
     return f"{base}/checkpoint", f"{base}/changes"
 
 
@@ -61,7 +64,7 @@ def clickstream_monthly_stream_from(events: DataFrame, changes: str, checkpoint:
     run_available(builder, checkpoint)
 
 
-def clickstream_monthly_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def clickstream_monthly_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-customer monthly signal means maintained as clickstream rows stream in."""
     m = LoanMart(spark, source_dir)
     columns = m.source("clickstream").columns
@@ -102,10 +105,8 @@ def label_store_stream_from(rows: DataFrame, changes: str, checkpoint: str, end_
 
     def shape(batch: DataFrame) -> DataFrame:
         done = batch.where(F.col("app").isNotNull() & F.col("obs").isNotNull())
-        due, overdue = F.col("obs.due_amt"), F.col("obs.overdue_amt")
-        missed = F.when((due > 0) & (overdue > 0), F.ceil(overdue / due).try_cast("int")).otherwise(F.lit(0))
         snap = F.col("obs.snapshot_date")
-        dpd = F.when(missed > 0, F.datediff(snap, F.add_months(snap, -missed))).otherwise(F.lit(0))
+        dpd = arrears(F.col("obs.due_amt"), F.col("obs.overdue_amt"), snap).dpd
         return done.select(
             "loan_id",
             F.col("app.Customer_ID").alias("Customer_ID"),
@@ -119,7 +120,7 @@ def label_store_stream_from(rows: DataFrame, changes: str, checkpoint: str, end_
     run_available(builder, checkpoint)
 
 
-def label_store_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def label_store_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Default labels emitted incrementally as ledger rows arrive, upserted by loan."""
     m = LoanMart(spark, source_dir)
     columns = m.source("lms").columns
