@@ -29,12 +29,14 @@ def running_sums(
     but never sort a whole group in one task: approximate quantiles of each
     group's distinct values cut it into ``buckets`` ordered ranges, bucket
     totals give offsets over a table of ``groups x buckets`` rows, and the sum
-    is finished by a window inside each range.
+    is finished by a window inside each range. Bounds and offsets are broadcast,
+    having one and ``buckets`` rows per group however many values there are; a
+    join on the group alone would send all values of a group to one task.
     """
     groups = list(groups)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
-    keyed = counts.join(bounds, groups, "inner")
+    keyed = counts.join(F.broadcast(bounds), groups, "inner")
     keyed = keyed.withColumn("_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))).drop("_bounds")
     totals = keyed.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,7 +44,7 @@ def running_sums(
         *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
     )
     inner = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = keyed.join(offsets, [*groups, "_b"], "inner")
+    ranked = keyed.join(F.broadcast(offsets), [*groups, "_b"], "inner")
     below = [(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inner), F.lit(0))).alias(f"{c}_below") for c in sums]
     return ranked.select(*counts.columns, *below)
 
@@ -73,8 +75,8 @@ def group_sizes(ranks: DataFrame, groups: Sequence[str]) -> DataFrame:
 def order_statistics(ranks: DataFrame, groups: Sequence[str], value: str, targets: DataFrame) -> DataFrame:
     """Value at 1-based rank ``k`` for every target row (groups..., k, ...).
 
-    The targets table is small (a few ranks per group); each distinct value
-    row meets only its own group's targets.
+    The targets table is broadcast: it has a few ranks per group. Each distinct
+    value row meets only its own group's targets.
     """
     groups = list(groups)
     r = ranks.select(
@@ -85,7 +87,7 @@ def order_statistics(ranks: DataFrame, groups: Sequence[str], value: str, target
     )
     cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
     cond += [F.col("_below") < F.col("k"), F.col("k") <= F.col("_le")]
-    joined = targets.join(r, cond, "inner")
+    joined = F.broadcast(targets).join(r, cond, "inner")
     return joined.select(*targets.columns, F.col("_value").alias("value"))
 
 

@@ -49,6 +49,29 @@ def raw_source_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def landed_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the four sources and measures every column, to reconcile it with what was delivered.
+
+    Per source and column: rows, cells with a value, different values and
+    characters over all cells.
+    """
+    m = mart(spark, source_dir, rebuild=True, from_bronze=True)
+    out = None
+    for name in S.SOURCES:
+        landed = m.bronze(name)
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in landed.columns]))
+        values = landed.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+        counts = values.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("value_count"),
+            F.count("value").alias("distinct_count"),
+            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).alias("character_count"),
+        )
+        counts = counts.select(F.lit(name).alias("source"), "*")
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
 def silver_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean demographics, one typed row per customer and month."""
     return mart(spark, source_dir).silver("attributes")
@@ -231,6 +254,12 @@ def profile_moments(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+IQR_SCHEMA = (
+    "table_name string, column_name string, non_null_count long, q1 double, q3 double, iqr double, "
+    "lower_fence double, upper_fence double, outlier_count long"
+)
+
+
 def profile_iqr_outliers(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles, 1.5 IQR fences and strict outlier counts per numeric clean column.
 
@@ -271,7 +300,7 @@ def profile_iqr_outliers(spark: SparkSession, source_dir: str, accuracy: int = 1
             )
         prof = df.agg(F.array(*entries).alias("cols")).select(F.lit(name).alias("table_name"), F.inline("cols"))
         out = prof if out is None else out.unionByName(prof)
-    return out
+    return spark.createDataFrame([], IQR_SCHEMA) if out is None else out
 
 
 # --- behaviour and coverage -------------------------------------------------
@@ -357,7 +386,7 @@ def loan_applications(
     spark: SparkSession, source_dir: str, start_date: str | None = None, end_date: str | None = S.DEFAULT_APPLICATION_END
 ) -> DataFrame:
     """One application row per loan within the inclusive month range."""
-    return mart(spark, source_dir).applications(start_date, end_date)
+    return features.loan_applications(mart(spark, source_dir).silver("lms"), start_date, end_date)
 
 
 def label_store_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ from arrearscope.sources import (
     export_csv,
     is_complete,
     land,
+    path_exists,
     qualified,
+    read_csv_text,
     read_parquet_text,
     read_table,
     source_state,
@@ -75,7 +77,8 @@ AUDIT_RULES = {
 class LoanMart:
     """Builds and stores the mart's tables on demand.
 
-    ``source_dir`` holds the four raw sources as ``<name>.parquet``. With
+    ``source_dir`` holds the four raw sources as ``<name>.parquet`` or header
+    CSV (``<name>.csv``), each a file or a folder of files. With
     ``from_bronze`` the clean layer reads the landed raw tables instead of the
     sources themselves.
     """
@@ -96,7 +99,7 @@ class LoanMart:
         namespace = spark.conf.get(NAMESPACE_CONF, "default")
         key = hashlib.sha1(qualified(spark, self.source_dir).encode()).hexdigest()[:16]
         self.home = f"{base}/arrearscope/{namespace}/mart/{key}"
-        self.states = {name: source_state(spark, f"{self.source_dir}/{name}.parquet") for name in S.SOURCES}
+        self.states = {name: source_state(spark, self.source_path(name)) for name in S.SOURCES}
         self._tables: dict[str, DataFrame] = {}
         self._rebuilt: set[str] = set()
 
@@ -131,9 +134,16 @@ class LoanMart:
 
     # --- raw sources -----------------------------------------------------
 
+    def source_path(self, name: str) -> str:
+        """Where a source was delivered: as ``<name>.csv`` if there is one, else as ``<name>.parquet``."""
+        csv = f"{self.source_dir}/{name}.csv"
+        return csv if path_exists(self.spark, csv) else f"{self.source_dir}/{name}.parquet"
+
     def source(self, name: str) -> DataFrame:
         """A raw source as text, after its required-column check."""
-        return read_parquet_text(self.spark, f"{self.source_dir}/{name}.parquet", S.REQUIRED_COLUMNS[name], name)
+        path = self.source_path(name)
+        read = read_csv_text if path.endswith(".csv") else read_parquet_text
+        return read(self.spark, path, S.REQUIRED_COLUMNS[name], name)
 
     def bronze(self, name: str) -> DataFrame:
         """The landed raw source, partitioned by its raw month text."""
@@ -199,8 +209,8 @@ class LoanMart:
     def delinquency(self) -> DataFrame:
         return features.loan_delinquency(self.silver("lms"))
 
-    def applications(self, start_date: str | None = None, end_date: str | None = S.DEFAULT_APPLICATION_END) -> DataFrame:
-        return features.loan_applications(self.silver("lms"), start_date, end_date)
+    def applications(self) -> DataFrame:
+        return self.stored("gold", "applications", lambda: features.loan_applications(self.silver("lms"), None, S.DEFAULT_APPLICATION_END))
 
     def label_store(self) -> DataFrame:
         return self.stored(

@@ -34,10 +34,14 @@ def check_required_columns(df: DataFrame, required: Sequence[str], source: str)
 
 
 def read_csv_text(spark: SparkSession, path: str, required: Sequence[str], source: str) -> DataFrame:
-    """Header CSV read with every column as text and no type inference."""
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    check_required_columns(header, required, source)
-    return spark.read.option("header", True).schema(text_schema(header.columns)).csv(path)
+    """Header CSV read with every column as text and no type inference.
+
+    Cells may be quoted, with inner quotes doubled, and may then hold line
+    breaks. Empty cells are NULL; all others keep every character.
+    """
+    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=True, inferSchema=False)
+    columns = check_required_columns(reader.csv(path), required, source).columns
+    return reader.schema(text_schema(columns)).csv(path)
 
 
 def read_parquet_text(spark: SparkSession, path: str, required: Sequence[str], source: str) -> DataFrame:

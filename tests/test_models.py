@@ -78,10 +78,11 @@ def test_feature_budgets_clip_and_dedupe():
     assert [(n, len(c)) for n, c in training.feature_budgets([f"f{i}" for i in range(30)])] == [("all_features", 30)]
 
 
-def test_equal_challenger_is_not_promoted():
-    a = (True, 0.6, 0.65, 0.8, 0.5)
-    assert not (a > tuple(a))
-    assert (True, 0.6, 0.65, 0.8, 0.51) > a
+def test_no_candidate_passes_the_recall_gate(spark):
+    rows = [("m", "validation", False, 0.9, 0.9, 0.5, 0.9), ("n", "test", True, 0.9, 0.9, 0.9, 0.9)]
+    table = spark.createDataFrame(rows, "model_name string, dataset string, p0_pass boolean, governance_score double, pr_auc double, recall double, precision double")
+    with pytest.raises(modelling.NoChampionError):
+        modelling.select_champion_row(table)
 
 
 def test_month_range_validation():
