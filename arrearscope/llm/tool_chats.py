@@ -41,27 +41,29 @@ def fits(value: Column, expected: Column) -> Column:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``level`` 0 for calls that need no other, else one more than the highest they need.
+    """The ``level`` of each call within its turn: one more than the highest it needs there, else 0.
 
-    Peels off all calls whose needs are placed, level by level. Calls that
-    need each other or a missing one get no level.
+    Turns order most calls already, since a call can only use what came before
+    it. The few rounds here follow chains inside one turn: each takes off the
+    calls whose needs are all placed. Calls that need themselves, a missing
+    call or one of a later turn get no level, nor do those of the same turn
+    that need them.
     """
-    needs = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
-    waiting = stored(needs, "needs")
-    free = calls.join(waiting.select(*CALL).distinct(), CALL, "left_anti").select(*CALL, F.lit(0).alias("level"))
+    needed = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))))
+    turns = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"), F.lit(True).alias("there"))
+    needs = calls.select(*CALL, "turn", needed.alias("needed")).join(turns, ["conv_id", "needed"], "left")
+    waiting = stored(needs.where(~F.coalesce(F.col("there") & (F.col("needed_turn") < F.col("turn")), F.lit(False))), "needs")
+    free = calls.join(waiting.select(*CALL).distinct(), CALL, "left_anti").select(*CALL, "turn", F.lit(0).alias("level"))
     placed = newest = stored(free, "levels")
-    level = 0
-    while True:
-        level += 1
-        met = newest.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("met"))
-        left = waiting.join(met, ["conv_id", "needed"], "left")
-        left = stored(left.select(*CALL, "needed", F.coalesce("met", F.lit(False)).alias("met")), "needs")
-        blocked = left.where(~F.col("met"))
-        newest = stored(left.select(*CALL).distinct().join(blocked.select(*CALL).distinct(), CALL, "left_anti").withColumn("level", F.lit(level)), "levels")
-        if newest.isEmpty():
-            return placed
+    while not waiting.isEmpty() and not newest.isEmpty():
+        met = newest.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("met_turn"), F.col("level").alias("below"))
+        left = waiting.join(met, ["conv_id", "needed"], "left").withColumn("met", F.coalesce(F.col("met_turn") == F.col("turn"), F.lit(False)))
+        left = stored(left.select(*CALL, "turn", "needed", "met", "below"), "needs")
+        waiting = left.where(~F.col("met")).select(*CALL, "turn", "needed")
+        ready = left.groupBy(*CALL, "turn").agg(F.bool_and("met").alias("met"), F.max("below").alias("below"))
+        newest = stored(ready.where("met").select(*CALL, "turn", (F.col("below") + 1).alias("level")), "levels")
         placed = placed.unionByName(newest)
-        waiting = blocked.select(*CALL, "needed")
+    return placed.select(*CALL, "level")
 
 
 def checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -89,8 +91,8 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     result), ``call_id``, ``line`` and ``problem``. Sorted by the first five, a
     conversation reads in order: each call after those it needs, each result
     after its call. ``problem`` names what is wrong: ``unknown tool``,
-    ``invalid arguments``, ``unordered`` (needs itself or a missing call),
-    ``unanswered`` or, for a result, ``no call``; such lines have no level or
+    ``invalid arguments``, ``unordered`` (needs itself, a
+    missing or a later call), ``unanswered`` or, for a result, ``no call``; such lines have no level or
     turn where none can be told. Repeated messages stay; of calls or results
     that share an identifier the least row stands. Rows without an identifier
     link to nothing. Null fields are left out of the lines.

@@ -55,5 +55,13 @@ def test_problems_are_named(lines):
     assert {call: problem for (part, call), problem in got.items() if part == 2} == dict.fromkeys("abcdefghijl") | {"lost": "no call"}
 
 
+def test_turns_order_long_conversations(lines):
+    calls = [(1, f"c{turn}", turn, "any", '{"x": {"$result": "c%d"}}' % (turn - 1) if turn else "{}") for turn in range(300)]
+    calls += [(2, "early", 1, "any", '{"x": {"$result": "late"}}'), (2, "late", 2, "any", "{}")]
+    got = lines([], calls, [(conv, call, "ok") for conv, call, *_ in calls])
+    assert [(turn, part) for conv, turn, _, part, *_ in got if conv == 1] == [(turn, part) for turn in range(300) for part in (1, 2)]
+    assert {call: problem for conv, _, _, part, call, _, problem in got if (conv, part) == (2, 1)} == {"early": "unordered", "late": None}
+
+
 def test_empty_tables(lines):
     assert lines([], [], []) == []
