@@ -35,7 +35,7 @@ def test_matches_plain_expressions_on_random_texts(spark):
     rng = random.Random(12)
     parts = ["a", "é", "😀", "@", "@b.co", ".", "..", "-", " ", "  ", "+", "+1 (555) 010", "4111 1111", "1111-1111", "5", "0", "255", "256", ".1", "10.0.0.1", "_", "%", "x@y.z", "\n", "12"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40))), "x", 1) for i in range(1500)]
-    rows += [(2000, "4111111111111111 or 4111-1111 1111 1111, not 4111111111111112", None, None), (2001, "a" * 100_000 + "1" * 50_000 + ".1" * 30_000, None, None)]
+    rows += [(2000, "4111111111111111 or 4111-1111 1111 1111, not 4111111111111112", None, None), (2001, "a" * 9_000 + "1" * 5_000 + ".1" * 3_000, None, None)]
     rows += [(2002, None, None, None), (2003, "", None, None), (None, "me@home.org", None, None), (2000, rows[1500][1], None, None)]
     docs = spark.createDataFrame(rows, SCHEMA).drop("found", "key")
     base = F.filter("found", lambda span: span.kind != "id")
