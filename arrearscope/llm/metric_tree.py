@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.vectors import (
-    LIST_ROWS, MOST_LISTS, Best, Sphere, deal_to_lists, every_nth, gaps, matrix, sample, search_lists, usable_vectors,
+    LIST_ROWS, MOST_LISTS, Best, Sphere, deal_to_lists, every_nth, few_at_a_time, gaps, matrix, sample, search_lists, sure_scores, usable_vectors,
 )
 
 PAGE_ROWS = 128
@@ -85,7 +85,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, most: int = HITS) -
     2 ** 53 are rounded as doubles are.
     """
     sphere, rows = Sphere.around(vectors), vectors.count()
-    routing = sample(vectors, min(MOST_LISTS, 1 + rows // LIST_ROWS))
+    _, routing = sample(vectors, min(MOST_LISTS, 1 + rows // LIST_ROWS))
     centres = sphere.lift(routing) if len(routing) else np.zeros((1, 2))
     dealt, lists = deal_to_lists(vectors, centres, sphere)
     radius = np.array([lists.get(number, (1, -np.inf))[1] for number in range(len(centres))])
@@ -96,22 +96,20 @@ def largest_products(vectors: DataFrame, queries: DataFrame, most: int = HITS) -
         The routing vectors are members of the table, so once there are more
         of them than hits, their scores already bound the last hit's.
         """
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in few_at_a_time(batches):
             asking = matrix(batch["vector"])
-            known = np.sort(asking @ centres[:, :-1].T, axis=1)
-            sure = known[:, -most - 1] if len(centres) > most else np.full(len(asking), -np.inf)
+            sure = sure_scores(asking, centres[:, :-1], most)
             near = sphere.distances(asking, centres) - radius[None, :] <= reach(sure, asking, sphere)[:, None]
             query, node = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([batch["query_id"].take(query), batch["vector"].take(query), pa.array(node.astype(np.int32))], ["query_id", "vector", "list"])
+            columns = [batch["query_id"].take(query), batch["vector"].take(query), pa.array(node.astype(np.int32)), pa.array(sure[query])]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vector", "list", "least"])
 
-    def search(node: int, query_ids: np.ndarray, asking: np.ndarray, ids: np.ndarray, held: np.ndarray) -> Best:
-        best = Best(len(asking), most)
+    def search(node: int, query_ids: np.ndarray, asking: np.ndarray, least: np.ndarray, ids: np.ndarray, held: np.ndarray) -> Best:
+        best = Best(least, most)
         Node(held, centres[node], sphere).search(best, asking, centres[node], query_ids, ids, held)
         return best
 
-    routed = queries.select(F.col("query_id").cast("long").alias("query_id"), "vector").mapInArrow(route, "query_id long, vector array<double>, list int")
+    routed = queries.select(F.col("query_id").cast("long").alias("query_id"), "vector").mapInArrow(route, "query_id long, vector array<double>, list int, least double")
     return search_lists(dealt, routed, lists, queries.count(), search, most)
 
 

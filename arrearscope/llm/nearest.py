@@ -4,7 +4,8 @@ Vectors lie in lists around k-means centres; a query probes the lists nearest
 to it. After a random rotation, the first dimensions of a difference estimate
 the whole distance. Each list is therefore scanned in blocks of columns: after
 every block a test drops the candidates whose partial distance already makes a
-place among the hits unlikely. Only survivors are compared in full, and their
+place among the hits unlikely; a sample of the table tells beforehand what the
+hits must reach. Only survivors are compared in full, and their
 scores are computed from the original vectors.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearscope.llm.vectors import (
-    LIST_ROWS, MOST_LISTS, Best, Sphere, deal_to_lists, every_nth, gaps, matrix, sample, search_lists, usable_vectors,
+    LIST_ROWS, MOST_LISTS, Best, Sphere, deal_to_lists, every_nth, few_at_a_time, gaps, matrix, sample, search_lists, sure_scores, usable_vectors,
 )
 
 HITS = 20
@@ -71,42 +72,54 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = HITS,
     ``vectors`` has ``vec_id`` and ``vector``, ``queries`` has ``query_id`` and
     ``vector``. A vector with the query's own id is no candidate; ties go to
     the smaller ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``, the inner product of the original vectors. ``probed`` is
+    and ``score``, the inner product of the original vectors; a repeated
+    ``vec_id`` counts once. ``probed`` is
     the share of lists to search: more finds more.
     """
     sphere, rows = Sphere.around(vectors), vectors.count()
-    training = sample(vectors, TRAINING_ROWS)
+    training_ids, training = sample(vectors, TRAINING_ROWS)
     count = min(MOST_LISTS, 1 + rows // LIST_ROWS)
     centres = fit_centres(sphere.lift(training), count) if len(training) else np.zeros((1, 2))
     dealt, lists = deal_to_lists(vectors, centres, sphere)
     probes, turned = int(np.ceil(probed * count)), rotation(centres.shape[1])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                asking = matrix(batch["vector"])
-                distance = gaps(np.column_stack([asking, np.zeros(len(asking))]), centres)
-                near = np.argsort(distance, axis=1, kind="stable")[:, :probes]
-                query = np.repeat(np.arange(len(asking)), probes)
-                yield pa.RecordBatch.from_arrays([batch["query_id"].take(query), batch["vector"].take(query), pa.array(near.ravel().astype(np.int32))], ["query_id", "vector", "list"])
-
-    def search(_: int, query_ids: np.ndarray, asking: np.ndarray, ids: np.ndarray, held: np.ndarray) -> Best:
-        best, first = Best(len(asking), most), 8 * most
+        for batch in few_at_a_time(batches):
+            asking = matrix(batch["vector"])
+            distance = gaps(np.column_stack([asking, np.zeros(len(asking))]), centres)
+            near = np.argsort(distance, axis=1, kind="stable")[:, :probes]
+            sure = sure_scores(asking, training, most)
+            query = np.repeat(np.arange(len(asking)), probes)
+            columns = [batch["query_id"].take(query), batch["vector"].take(query), pa.array(near.ravel().astype(np.int32)), pa.array(sure[query])]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vector", "list", "least"])
+
+    def sampled_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best members of the sample, so that no query ends with fewer hits than the sample has for it."""
+        for batch in few_at_a_time(batches):
+            query_ids, asking = batch["query_id"].to_numpy(), matrix(batch["vector"])
+            scores = np.where(query_ids[:, None] == training_ids[None, :], -np.inf, asking @ training.T)
+            best = Best(np.full(len(asking), -np.inf), most)
+            best.offer(np.arange(len(asking)), scores, training_ids)
+            query, place = np.nonzero(best.ids != Best.NONE)
+            columns = [pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+    def search(_: int, query_ids: np.ndarray, asking: np.ndarray, least: np.ndarray, ids: np.ndarray, held: np.ndarray) -> Best:
+        best = Best(least, most)
         spread = sphere.lift(held) @ turned
-        blocks = [np.ascontiguousarray(spread[first:, at : at + COLUMNS]) for at in range(0, spread.shape[1], COLUMNS)]
+        blocks = [np.ascontiguousarray(spread[:, at : at + COLUMNS]) for at in range(0, spread.shape[1], COLUMNS)]
         pointed = np.column_stack([asking, np.zeros(len(asking))]) @ turned
         lengths = np.einsum("ij,ij->i", asking, asking) + sphere.squared
         for row, query in enumerate(asking):
-            # Some candidates are scored in full, which sets the limit for the others.
-            for rows in (slice(0, first), None):
-                if rows is None:
-                    rows = first + scan(pointed[row], blocks, lengths[row] - 2 * best.scores[row, -1])
-                scores = np.where(ids[rows] == query_ids[row], -np.inf, held[rows] @ query)
-                best.offer(np.array([row]), scores[None, :], ids[rows])
+            rows = scan(pointed[row], blocks, lengths[row] - 2 * least[row])
+            scores = np.where(ids[rows] == query_ids[row], -np.inf, held[rows] @ query)
+            best.offer(np.array([row]), scores[None, :], ids[rows])
         return best
 
-    routed = queries.select(F.col("query_id").cast("long").alias("query_id"), "vector").mapInArrow(route, "query_id long, vector array<double>, list int")
-    return search_lists(dealt, routed, lists, queries.count(), search, most)
+    queries = queries.select(F.col("query_id").cast("long").alias("query_id"), "vector")
+    known = queries.mapInArrow(sampled_hits, "query_id long, vec_id long, score double") if len(training) else None
+    routed = queries.mapInArrow(route, "query_id long, vector array<double>, list int, least double")
+    return search_lists(dealt, routed, lists, queries.count(), search, most, known)
 
 
 def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,10 +43,17 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def sample(vectors: DataFrame, most: int) -> np.ndarray:
-    """At most so many vectors, picked by a hash of their ids."""
+def sample(vectors: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the rows of at most so many vectors, picked by a hash of their ids."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).toArrow()
-    return matrix(rows["vector"])
+    return rows["vec_id"].to_numpy(), matrix(rows["vector"])
+
+
+def few_at_a_time(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that a table of products with all members of a sample stays small."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
 
 
 @dataclass(frozen=True)
@@ -102,32 +109,55 @@ def deal_to_lists(vectors: DataFrame, centres: np.ndarray, sphere: Sphere) -> tu
 
 
 class Best:
-    """The highest scores of each query so far; ties go to the smaller id."""
+    """The highest scores of each query so far; ties go to the smaller id.
+
+    Places start with the score that the query's last hit reaches at least, and
+    with no id. Lower scores never take a place.
+    """
+
+    NONE = np.iinfo(np.int64).max
 
-    def __init__(self, queries: int, most: int):
-        self.scores = np.full((queries, most), -np.inf)
-        self.ids = np.full((queries, most), np.iinfo(np.int64).max)
+    def __init__(self, least: np.ndarray, most: int):
+        self.scores = np.repeat(least[:, None], most, axis=1)
+        self.ids = np.full(self.scores.shape, self.NONE)
 
     def offer(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Scores of some queries against vectors; minus infinity marks those to leave out."""
         scores = np.concatenate([self.scores[rows], scores], axis=1)
         ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), ids.shape[-1]))], axis=1)
+        ids[np.isneginf(scores)] = self.NONE
         order = np.lexsort((ids, -scores), axis=1)[:, : self.scores.shape[1]]
         self.scores[rows] = np.take_along_axis(scores, order, axis=1)
         self.ids[rows] = np.take_along_axis(ids, order, axis=1)
 
 
+def sure_scores(queries: np.ndarray, members: np.ndarray, most: int) -> np.ndarray:
+    """A score that each query's last hit reaches, judged by some members of the table.
+
+    One of them can be the query itself, so one more than ``most`` must reach
+    it. A little room is left for rounding; too few members promise nothing.
+    """
+    if len(members) <= most:
+        return np.full(len(queries), -np.inf)
+    reached = np.partition(queries @ members.T, -most - 1, axis=1)[:, -most - 1]
+    return reached - 1e-9 * (1 + np.abs(reached))
+
+
 def search_lists(
     dealt: DataFrame,
     routed: DataFrame,
     lists: dict[int, tuple[int, float]],
     queries: int,
-    search: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], Best],
+    search: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], Best],
     most: int,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """Runs ``search(list, query ids, queries, vector ids, vectors)`` where a query was sent; merges the hits.
+    """Runs ``search(list, query ids, queries, least scores, vector ids, vectors)`` where a query was sent.
 
-    ``routed`` has ``query_id``, ``vector`` and ``list``. Returns ``query_id``,
+    ``routed`` has ``query_id``, ``vector``, ``list`` and ``least``, a score that
+    the query's last hit reaches. Merges the hits of all lists with those that
+    are ``known`` (``query_id``, ``vec_id``, ``score``) already, in which case an
+    id counts once. Returns ``query_id``,
     ``rank``, ``vec_id`` and ``score``.
     """
     blocks = 1 + queries // QUERY_ROWS
@@ -141,12 +171,14 @@ def search_lists(
         if not len(vectors) or not len(asking):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
         vectors, query_ids = vectors.sort_by("vec_id"), asking["query_id"].to_numpy()
-        best = search(key[0].as_py(), query_ids, matrix(asking["vector"]), vectors["vec_id"].to_numpy(), matrix(vectors["vector"]))
-        query, place = np.nonzero(best.scores > -np.inf)
+        best = search(key[0].as_py(), query_ids, matrix(asking["vector"]), asking["least"].to_numpy(), vectors["vec_id"].to_numpy(), matrix(vectors["vector"]))
+        query, place = np.nonzero(best.ids != Best.NONE)
         return pa.table([pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])], names)
 
     keys = ["list", "part", "block"]
     found = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(hits, "query_id long, vec_id long, score double")
+    if known is not None:
+        found = found.unionByName(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= most)
 

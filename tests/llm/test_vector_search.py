@@ -64,6 +64,7 @@ def test_approximate_search_over_many_lists(spark, small_lists):
     plain, found = plain_search(rows, 50, 20), hits(nearest_neighbours(usable, every_nth(usable, 50)))
     shared = [len({i for i, _ in plain[query]} & {i for i, _ in found[query]}) / 20 for query in plain]
     assert np.mean(shared) >= 0.9
+    assert {len(best) for best in found.values()} == {20}
     assert all(np.isclose(score, rows[query] @ rows[i]) for query, best in found.items() for i, score in best)
 
 
