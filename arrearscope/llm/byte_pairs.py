@@ -28,7 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearscope.llm.shared import slices, text_bytes
+from arrearscope.llm.shared import slices, stored, text_bytes
 
 #: How a byte-level tokenizer cuts text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -195,11 +195,18 @@ class Encoder:
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     """The most frequent space-separated words of all texts, counted over the whole table.
 
-    ``most`` bounds what the driver receives. Words of more than 32 bytes are left to the merger.
+    Words are classed by the size of their counts, and the highest classes
+    that hold at most ``most`` words together are taken, so that the driver
+    never receives more. Words over 32 bytes are left to the merger.
     """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.octet_length("word").between(1, LONGEST_WORD))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return [row.word for row in top.collect()]
+    counts = words.groupBy("word").count().select("word", F.floor(8 * F.log2("count")).alias("size"))
+    counts = stored(counts, "words")
+    sizes = counts.groupBy("size").count().orderBy(F.desc("size")).collect()
+    taken = np.searchsorted(np.cumsum([row["count"] for row in sizes]), most, side="right")
+    if not taken:
+        return []
+    return [row.word for row in counts.where(F.col("size") >= sizes[taken - 1]["size"]).collect()]
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) -> str:
