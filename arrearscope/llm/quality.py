@@ -116,7 +116,8 @@ def fit_quality(fitted: DataFrame, calibrating: DataFrame) -> QualityModel:
     at = [F.col("statistics")[i] for i in range(width)]
     moments = fitted.agg(*[F.avg(x) for x in at], *[F.stddev_pop(x) for x in at], F.avg("label")).first()
     mean, spread = (np.array([x or 0.0 for x in moments[i : i + width]]) for i in (0, width))
-    model = QualityModel(mean, np.where(spread > 1e-9, spread, 1.0), np.zeros(FOURIER_FEATURES + 1), np.zeros(1), np.array([moments[-1] if moments[-1] is not None else 0.5]))
+    share = 0.5 if moments[-1] is None else moments[-1]
+    model = QualityModel(mean, np.where(spread > 1e-9, spread, 1.0), np.zeros(FOURIER_FEATURES + 1), np.zeros(1), np.array([share]))
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """This partition's sums of products of all features, the label being the last column."""

@@ -91,9 +91,9 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     result), ``call_id``, ``line`` and ``problem``. Sorted by the first five, a
     conversation reads in order: each call after those it needs, each result
     after its call. ``problem`` names what is wrong: ``unknown tool``,
-    ``invalid arguments``, ``unordered`` (needs itself, a
-    missing or a later call), ``unanswered`` or, for a result, ``no call``; such lines have no level or
-    turn where none can be told. Repeated messages stay; of calls or results
+    ``invalid arguments``, ``unordered`` (needs itself, a missing or a later
+    call), ``unanswered`` or, for a result, ``no call``. Such lines have no level
+    or turn where none can be told. Repeated messages stay; of calls or results
     that share an identifier the least row stands. Rows without an identifier
     link to nothing. Null fields are left out of the lines.
     """
