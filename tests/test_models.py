@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from arrearscope.operators import metrics, training
