@@ -130,7 +130,7 @@ def trusted_contexts(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS)
     Returns ``context`` and ``trust`` of those with at least ``LEAST_STRINGS``
     distinct strings and a trust of ``TRUSTED_FROM`` or more.
     """
-    pairs = in_contexts(seeds.withColumn("seed", F.lit(1.0)).unionByName(in_order_of(seeds, others)))
+    pairs = in_contexts(seeds.withColumn("seed", F.lit(1.0)).unionByName(outside_seeds(seeds, others)))
     edges = stored(pairs.groupBy("context", "match").agg(F.max("seed").alias("seed")), "contexts")
     strings = edges.select("context", "match", "seed", F.col("seed").alias("trust"))
     for turn in range(rounds):
@@ -144,7 +144,7 @@ def trusted_contexts(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS)
     raise ValueError("rounds must be at least 1")
 
 
-def in_order_of(seeds: DataFrame, others: DataFrame) -> DataFrame:
+def outside_seeds(seeds: DataFrame, others: DataFrame) -> DataFrame:
     """The other strings as unknown ones, without those that are part of a seed."""
     taken = seeds.select("doc_id", "key", F.col("start").alias("from"), F.col("end").alias("to"))
     overlap = others["key"].eqNullSafe(taken["key"]) & others["doc_id"].eqNullSafe(taken["doc_id"]) & (others["start"] < taken["to"]) & (taken["from"] < others["end"])
@@ -164,7 +164,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     seeds = strings.where(F.col("kind") != IDENTIFIER.kind)
     others = strings.where(F.col("kind") == IDENTIFIER.kind)
     contexts = trusted_contexts(seeds, others)
-    unseen = in_contexts(in_order_of(seeds, others)).join(contexts, "context", "left_semi").drop("context", "seed").distinct()
+    unseen = in_contexts(outside_seeds(seeds, others)).join(contexts, "context", "left_semi").drop("context", "seed").distinct()
     order = F.array_position(F.array(*[F.lit(kind) for kind in [*KINDS, IDENTIFIER.kind]]), F.col("kind"))
     spans = seeds.unionByName(unseen).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", order.alias("place"), "kind", "end")).alias("found"))
     return spans.withColumn("found", F.sort_array("found"))
@@ -173,8 +173,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``found`` of ``find_private_data``, empty where there is nothing."""
     found = find_private_data(docs).withColumnsRenamed({"doc_id": "found_in", "key": "found_key"})
-    same = row_key().eqNullSafe(F.col("found_key")) & docs["doc_id"].eqNullSafe(F.col("found_in"))
-    joined = docs.join(found, same, "left").drop("found_in", "found_key")
+    # The key is a column of its own before the join, so that texts move only where they are used later.
+    keyed = docs.withColumn("row_key", row_key())
+    same = (F.col("row_key") == F.col("found_key")) & keyed["doc_id"].eqNullSafe(F.col("found_in"))
+    joined = keyed.join(found, same, "left").drop("found_in", "found_key", "row_key")
     return joined.withColumn("found", F.coalesce("found", F.array().cast(found.schema["found"].dataType)))
 
 
