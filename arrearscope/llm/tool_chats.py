@@ -23,10 +23,16 @@ SCHEMA = "properties map<string, struct<type: string>>, required array<string>,
 CALL = ["conv_id", "call_id"]
 
 
-def one_per_call(rows: DataFrame, *columns: str) -> DataFrame:
-    """Reduces repeated identifiers to their first row, so that links never multiply."""
-    least = rows.groupBy(*CALL).agg(F.min(F.struct(*columns)).alias("row"))
-    return least.select(*CALL, *[F.col(f"row.{column}").alias(column) for column in columns])
+def with_firsts(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """All rows, and whether each is the ``first`` of its identifier.
+
+    Only the least row of an identifier is, so that links never multiply; rows
+    without an identifier never are.
+    """
+    numbered = stored(rows.select(*CALL, *columns).withColumn("row", F.monotonically_increasing_id()), name)
+    least = numbered.dropna(subset=CALL).groupBy(*CALL).agg(F.min(F.struct(*columns, "row")).alias("least"))
+    firsts = least.select(F.col("least.row").alias("row"), F.lit(True).alias("first"))
+    return stored(numbered.join(firsts, "row", "left").withColumn("first", F.coalesce("first", F.lit(False))).drop("row"), name)
 
 
 def fits(value: Column, expected: Column) -> Column:
@@ -93,19 +99,28 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     after its call. ``problem`` names what is wrong: ``unknown tool``,
     ``invalid arguments``, ``unordered`` (needs itself, a missing or a later
     call), ``unanswered`` or, for a result, ``no call``. Such lines have no level
-    or turn where none can be told. Repeated messages stay; of calls or results
-    that share an identifier the least row stands. Rows without an identifier
-    link to nothing. Null fields are left out of the lines.
+    or turn where none can be told. Every row has its line: of calls or results
+    that share an identifier the least one links, and the others are a
+    ``repeated id`` without a level. Rows without an identifier link to nothing,
+    so that such calls are unanswered and such results have no call. Null fields
+    are left out of the lines.
     """
-    calls = stored(one_per_call(calls, "turn", "name", "arguments"), "calls")
-    answers = one_per_call(results, "content").withColumn("answered", F.lit(True))
+    all_calls = with_firsts(calls, "calls", "turn", "name", "arguments")
+    all_results = with_firsts(results, "results", "content").withColumn("answered", F.lit(True))
+    calls, answers = all_calls.where("first").drop("first"), all_results.where("first").drop("first")
     linked = checked_calls(calls, tools).join(call_levels(calls), CALL, "left").join(answers, CALL, "full")
-    linked = stored(linked.withColumn("called", F.col("turn").isNotNull() | F.col("name").isNotNull() | F.col("arguments").isNotNull()), "linked")
+    linked = linked.withColumn("called", F.col("turn").isNotNull() | F.col("name").isNotNull() | F.col("arguments").isNotNull())
+    # The others stay apart from the links; a repeated result only takes its call's turn.
+    more_calls = checked_calls(all_calls.where("not first"), tools).withColumn("called", F.lit(True))
+    more_results = all_results.where("not first").drop("first").join(calls.select(*CALL, "turn"), CALL, "left").withColumn("called", F.lit(False))
+    others = more_calls.unionByName(more_results, allowMissingColumns=True).withColumn("repeated", F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
+    linked = stored(linked.withColumn("repeated", F.lit(False)).unionByName(others, allowMissingColumns=True), "linked")
 
     def line(**fields: Column) -> Column:
         return F.to_json(F.struct(*[fields[name].alias(name) for name in sorted(fields)]))
 
-    problem = F.coalesce("problem", F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "unordered"), F.when(F.col("answered").isNull(), "unanswered"))
+    repeated = F.when(F.col("repeated"), "repeated id")
+    problem = F.coalesce(repeated, "problem", F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "unordered"), F.when(F.col("answered").isNull(), "unanswered"))
     call = {"id": F.col("call_id"), "name": F.col("name"), "type": F.lit("function")}
     call_line = F.when(F.col("value").isNotNull(), line(arguments=F.col("value"), **call)).otherwise(line(arguments=F.col("arguments"), **call))
     place = ["conv_id", "turn"]
@@ -117,6 +132,6 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     told = linked.where("answered").select(
         *place, "level", F.lit(2).alias("part"), "call_id",
         line(content=F.col("content"), role=F.lit("tool"), tool_call_id=F.col("call_id")).alias("line"),
-        F.when(~F.col("called"), "no call").alias("problem"),
+        F.coalesce(repeated, F.when(~F.col("called"), "no call")).alias("problem"),
     )
     return said.unionByName(asked).unionByName(told)

@@ -63,5 +63,14 @@ def test_turns_order_long_conversations(lines):
     assert {call: problem for conv, _, _, part, call, _, problem in got if (conv, part) == (2, 1)} == {"early": "unordered", "late": None}
 
 
+def test_every_call_and_result_has_its_line(lines):
+    calls = [(1, "a", 1, "any", '{"x": 1}'), (1, "a", 1, "any", '{"x": 2}'), (1, "a", 1, "any", '{"x": 2}'), (1, None, 2, "any", '{"x": 3}'), (1, None, 2, "any", '{"x": 4}')]
+    got = lines([], calls, [(1, "a", "one"), (1, "a", "two"), (1, None, "three"), (1, None, "four")])
+    asked = sorted((json.loads(line)["arguments"]["x"], turn, problem or "") for _, turn, _, part, _, line, problem in got if part == 1)
+    told = sorted((json.loads(line)["content"], turn or 0, problem or "") for _, turn, _, part, _, line, problem in got if part == 2)
+    assert asked == [(1, 1, ""), (2, 1, "repeated id"), (2, 1, "repeated id"), (3, 2, "unanswered"), (4, 2, "unanswered")]
+    assert told == [("four", 0, "no call"), ("one", 1, ""), ("three", 0, "no call"), ("two", 1, "repeated id")]
+
+
 def test_empty_tables(lines):
     assert lines([], [], []) == []
