@@ -1,10 +1,10 @@
 """Prepares a corpus of documents for training: from raw texts to packed token sequences.
 
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents that
-go on, with the columns ``doc_id``, ``text``, ``lang``, ``source`` and
-``n_chars``; the last one returns the pieces of token sequences. Documents
-without an id leave in the first stage, since nothing could be traced back to
-them, and so does all but one row where an id repeats in the second.
+go on, with the columns ``doc_id``, ``text``, ``lang``, ``source``,
+``n_chars`` and ``row_id``; the last one returns the pieces of token sequences.
+The first stage gives every row its ``row_id``, by which later ones tell rows
+apart: ids of documents may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -20,17 +20,30 @@ from arrearscope.llm.repeats import remove_repeats
 from arrearscope.llm.shared import stored
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Numbers the rows in the order of ``doc_id``, those without one last; rows with the same id keep their order."""
+    order = [F.col("doc_id").asc_nulls_last(), F.col("row_id")]
+    placed = docs.withColumn("row_id", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts under their ``row_id`` in place of the document's id."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def label_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Sets ``lang`` to the language that the text is in; texts in none (null, or without a letter) go."""
-    rows = docs.where(F.col("doc_id").isNotNull()).select(F.struct(*docs.columns).alias("doc_id"), "text")
-    labelled = label_languages(rows, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    model, docs = fit_languages(docs), with_row_ids(docs)
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    labelled = label_languages(rows, model).where(F.col("lang_pred") != UNDETERMINED)
     return labelled.select("doc_id.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keeps the first document of each group of near copies."""
+    first = near_copies(by_row(docs)).where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,18 +52,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
     A cut can split a character; what remains of it goes too.
     """
     whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = remove_repeats(docs).where("n_removed < n_bytes").select("doc_id", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string")).alias("text"))
-    return docs.drop("text").join(text, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = remove_repeats(by_row(docs)).where("n_removed < n_bytes").select(F.col("doc_id").alias("row_id"), F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string")).alias("text"))
+    return docs.drop("text").join(text, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Puts the kind of each piece of personal data in its place."""
-    return mask_private_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = mask_private_data(docs.withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})).withColumnsRenamed({"doc_id": "row_id", "given_id": "doc_id"})
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Packs all documents into token sequences, neighbours in content together."""
-    return pack(docs)
+    pieces = pack(docs.select(F.struct("doc_id", "row_id").alias("doc_id"), "text"))
+    return pieces.select("doc_id.doc_id", *pieces.columns[1:], "doc_id.row_id")
 
 
 STAGES = [

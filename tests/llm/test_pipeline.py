@@ -23,9 +23,9 @@ def test_stages_keep_what_is_clean(spark):
     docs, kept = spark.createDataFrame(rows, SCHEMA), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "row_id"]
         kept[name] = {row.doc_id: row for row in docs.collect()}
-    assert set(kept["language"]) == {*texts, 20, 30, 31}
+    assert set(kept["language"]) == {*texts, 20, 30, 31, None}
     assert len(kept["near_copies"]) == docs.count() == len(texts) + 2
     assert kept["repeated_passages"][30].text == rows[-2][1]
     assert kept["personal_data"][31].text == "children play é often, write to <email>"
@@ -37,6 +37,23 @@ def test_stages_keep_what_is_clean(spark):
     assert {i: encoder.decode(own[:-1]) for i, own in ids.items()} == {i: row.text for i, row in kept["personal_data"].items()}
 
 
+def test_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(6)]
+    ids = [None, None, 7, 7, 7, 8]
+    rows = [(i, text, "en", "s", len(text)) for i, text in zip([*ids, 7, None], [*texts, texts[5], texts[2]])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+    kept = docs.collect()
+    assert sorted(row.text for row in kept) == sorted(texts)
+    assert sorted(row.doc_id or 0 for row in kept) == [0, 0, 7, 7, 7, 7]
+    encoder, ids = Encoder(default_tokenizer()), {}
+    for piece in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("row_id", "start").collect():
+        ids.setdefault((piece.row_id, piece.doc_id), []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert {key: encoder.decode(own[:-1]) for key, own in ids.items()} == {(row.row_id, row.doc_id): row.text for row in kept}
+
+
 def test_empty_tables_pass_through(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
