@@ -33,8 +33,13 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def label_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language that the text is in; texts in none (null, or without a letter) go."""
+    """Sets ``lang`` to the language that the text is in; texts in none (null, or without a letter) go.
+
+    Where no text has a label to learn from, ``lang`` stays as it is.
+    """
     model, docs = fit_languages(docs), with_row_ids(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     labelled = label_languages(rows, model).where(F.col("lang_pred") != UNDETERMINED)
     return labelled.select("doc_id.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)

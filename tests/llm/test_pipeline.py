@@ -54,6 +54,12 @@ def test_texts_stay_whatever_their_ids(spark):
     assert {key: encoder.decode(own[:-1]) for key, own in ids.items()} == {(row.row_id, row.doc_id): row.text for row in kept}
 
 
+def test_unlabelled_texts_pass(spark):
+    rows = [(1, "the house", None, "s", 9), (2, "дом", None, "s", 3), (3, "12 34", None, "s", 5), (4, None, None, "s", None), (5, "", None, "s", 0)]
+    kept = corpus_pipeline.label_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((row.doc_id, row.text, row.lang) for row in kept) == [(1, "the house", None), (2, "дом", None)]
+
+
 def test_empty_tables_pass_through(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
