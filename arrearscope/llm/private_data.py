@@ -73,8 +73,17 @@ BASE_FORMS = [
     Form("phone", r"\+[0-9][ ().0-9-]+[0-9]", "\\+[0-9]", lambda match: F.length(digits(match)).between(9, 15)),
 ]
 KINDS = [form.kind for form in BASE_FORMS]
-#: Strings of letters and at least six digits: account, passport or customer numbers and the like.
-IDENTIFIER = Form("id", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+(?:[0-9][A-Za-z_-]*+){6})[A-Za-z0-9_-]++", "[0-9]")
+#: A run of letters, digits, hyphens and single dots that has a digit.
+CODE = r"(?=[A-Za-z_-]*+(?:\.[A-Za-z_-]++)*+\.?[0-9])[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)*+"
+CODE_STARTS = r"(?<![A-Za-z0-9_-])(?<![A-Za-z0-9_-]\.)"
+#: Account, passport or customer numbers and the like; their context tells them from other numbers.
+IDENTIFIER = Form("id", CODE_STARTS + CODE, "[0-9]")
+#: The same written in groups, with single spaces or brackets between them; a few capitals may come first or last.
+GROUPED = Form(
+    "grouped",
+    CODE_STARTS + r"(?:[A-Z]{1,3} )?[(\[]?" + CODE + r"(?:(?:[)\]] ?[(\[]?| [(\[]?|[(\[])" + CODE + r")++(?: [A-Z]{1,3}(?![A-Za-z0-9_-]))?",
+    "[0-9]",
+)
 
 
 def row_key() -> Column:
@@ -130,7 +139,7 @@ def trusted_contexts(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS)
     Returns ``context`` and ``trust`` of those with at least ``LEAST_STRINGS``
     distinct strings and a trust of ``TRUSTED_FROM`` or more.
     """
-    pairs = in_contexts(seeds.withColumn("seed", F.lit(1.0)).unionByName(outside_seeds(seeds, others)))
+    pairs = in_contexts(seeds.withColumn("seed", F.lit(1.0)).unionByName(others.withColumn("seed", F.lit(0.0))))
     edges = stored(pairs.groupBy("context", "match").agg(F.max("seed").alias("seed")), "contexts")
     strings = edges.select("context", "match", "seed", F.col("seed").alias("trust"))
     for turn in range(rounds):
@@ -145,10 +154,18 @@ def trusted_contexts(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS)
 
 
 def outside_seeds(seeds: DataFrame, others: DataFrame) -> DataFrame:
-    """The other strings as unknown ones, without those that are part of a seed."""
+    """The other strings without those that overlap a seed."""
     taken = seeds.select("doc_id", "key", F.col("start").alias("from"), F.col("end").alias("to"))
     overlap = others["key"].eqNullSafe(taken["key"]) & others["doc_id"].eqNullSafe(taken["doc_id"]) & (others["start"] < taken["to"]) & (taken["from"] < others["end"])
-    return others.join(taken, overlap, "left_anti").withColumn("seed", F.lit(0.0))
+    return others.join(taken, overlap, "left_anti")
+
+
+def outside_groups(others: DataFrame) -> DataFrame:
+    """Strings written in groups as a whole, and the single ones that are in no group."""
+    so_far = Window.partitionBy("doc_id", "key").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    grouped = F.col("kind") == GROUPED.kind
+    reach = others.withColumn("reach", F.max(F.when(grouped, F.col("end"))).over(so_far))
+    return reach.where(grouped | F.col("reach").isNull() | (F.col("reach") <= F.col("start"))).drop("reach").withColumn("kind", F.lit(IDENTIFIER.kind))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
@@ -160,11 +177,11 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     points, the end is exclusive. Strings known by their context alone have
     the kind ``id``. Null and empty texts hold nothing.
     """
-    strings = stored(occurrences(docs.select("doc_id", "text"), [*BASE_FORMS, IDENTIFIER]), "strings")
-    seeds = strings.where(F.col("kind") != IDENTIFIER.kind)
-    others = strings.where(F.col("kind") == IDENTIFIER.kind)
+    strings = stored(occurrences(docs.select("doc_id", "text"), [*BASE_FORMS, IDENTIFIER, GROUPED]), "strings")
+    seeds = strings.where(F.col("kind").isin(KINDS))
+    others = stored(outside_groups(outside_seeds(seeds, strings.where(~F.col("kind").isin(KINDS)))), "others")
     contexts = trusted_contexts(seeds, others)
-    unseen = in_contexts(outside_seeds(seeds, others)).join(contexts, "context", "left_semi").drop("context", "seed").distinct()
+    unseen = in_contexts(others).join(contexts, "context", "left_semi").drop("context").distinct()
     order = F.array_position(F.array(*[F.lit(kind) for kind in [*KINDS, IDENTIFIER.kind]]), F.col("kind"))
     spans = seeds.unionByName(unseen).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", order.alias("place"), "kind", "end")).alias("found"))
     return spans.withColumn("found", F.sort_array("found"))

@@ -58,6 +58,16 @@ def test_trusted_contexts_reveal_unseen_identifiers(spark):
     assert [unseen[1][span.start : span.end] for span in found.found] == ["kx-7719-2203"]
 
 
+def test_trusted_contexts_reveal_all_ways_of_writing(spark):
+    known = [(i, f"the account of user{i}@mail.org was closed", None, None) for i in range(90)]
+    codes = ["4111 1111 1111 1112", "(555) 010-2345", "K-123", "12.345.6", "AB 12 34 56 C", "77"]
+    unseen = [(100 + i, f"the account of {code} was closed in 2019, room 12", None, None) for i, code in enumerate(codes)]
+    unseen.append((200, "from 10.0.0.1 the account of 10.0.0.2 5550001 was closed", None, None))
+    found = {row.doc_id: row.found for row in find_private_data(spark.createDataFrame([*known, *unseen], SCHEMA)).where("doc_id >= 100").collect()}
+    assert [[text[span.start : span.end] for span in found[i]] for i, text, *_ in unseen[:-1]] == [[code] for code in codes]
+    assert [span.kind for span in found[200]] == ["ip", "ip"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA).select("doc_id", "text")
     assert with_findings(docs).collect() == [] and mask_private_data(docs).collect() == []
