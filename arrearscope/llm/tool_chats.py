@@ -19,7 +19,14 @@ from arrearscope.llm.shared import stored
 
 #: An argument ``{"$result": "<call id>"}`` stands for another call's result.
 REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
-SCHEMA = "properties map<string, struct<type: string>>, required array<string>, additionalProperties boolean"
+#: Keywords of JSON Schema that are checked, and those that never make a value invalid.
+CHECKED = [
+    "type", "enum", "const", "properties", "required", "additionalProperties", "items", "minimum", "maximum", "exclusiveMinimum",
+    "exclusiveMaximum", "minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties",
+]
+REMARKS = ["$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"]
+NOT_FULLY = "not fully checked"
+FIELDS = "map<string, variant>"
 CALL = ["conv_id", "call_id"]
 
 
@@ -35,15 +42,90 @@ def with_firsts(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return stored(numbered.join(firsts, "row", "left").withColumn("first", F.coalesce("first", F.lit(False))).drop("row"), name)
 
 
-def fits(value: Column, expected: Column) -> Column:
-    """Whether a JSON value has the type that a schema names; no type accepts all, and so does a reference."""
-    kind = F.schema_of_variant(value)
+def read(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
+
+
+def is_number(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+
+
+def rules_of(schema: Column) -> Column:
+    """The keywords of a schema by name; ``true`` has none, and anything else that is no object an unknown one."""
+    none, unknown = F.create_map().cast(FIELDS), F.create_map(F.lit("unreadable"), schema)
+    return F.coalesce(read(schema, FIELDS), F.when(F.to_json(schema) == "true", none).otherwise(unknown))
+
+
+def fits(value: Column, rules: Column) -> Column:
+    """Whether a JSON value keeps the rules of its schema, those for its parts aside."""
+    kind, fields, number = F.schema_of_variant(value), read(value, FIELDS), F.when(is_number(value), read(value, "double"))
     actual = (
         F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when(kind == "BIGINT", "integer").otherwise("number")
+        .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when((kind == "BIGINT") | (number == F.floor(number)), "integer").otherwise("number")
     )
-    reference = kind.startswith("OBJECT<`$result`") | kind.startswith("OBJECT<$result")
-    return expected.isNull() | (actual == expected) | ((actual == "integer") & (expected == "number")) | reference
+
+    def rule(keyword: str) -> Column:
+        return F.try_element_at(rules, F.lit(keyword))
+
+    def same(other: Column) -> Column:
+        alike = (F.schema_of_variant(other) != kind) & is_number(other) & (read(other, "double") == number)
+        return (F.to_json(other) == F.to_json(value)) | F.coalesce(alike, F.lit(False))
+
+    def limit(keyword: str) -> Column:
+        return F.when(is_number(rule(keyword)), read(rule(keyword), "double"))
+
+    types = F.coalesce(read(rule("type"), "array<string>"), F.array(read(rule("type"), "string")))
+    listed = F.coalesce(F.map_keys(read(rule("properties"), FIELDS)), F.array().cast("array<string>"))
+    closed = (F.to_json(rule("additionalProperties")) == "false") & ~F.map_contains_key(rules, "patternProperties")
+    sizes = {
+        "Length": F.when(kind == "STRING", F.length(read(value, "string"))),
+        "Items": F.when(actual == "array", F.size(read(value, "array<variant>"))),
+        "Properties": F.when(actual == "object", F.size(F.map_keys(fields))),
+    }
+    kept = [
+        rule("type").isNull() | F.exists(types, lambda name: (name == actual) | ((name == "number") & (actual == "integer"))),
+        F.exists(read(rule("enum"), "array<variant>"), same),
+        rule("const").isNull() | same(rule("const")),
+        F.forall(read(rule("required"), "array<string>"), lambda key: F.map_contains_key(fields, key)),
+        ~closed | F.forall(F.map_keys(fields), lambda key: F.array_contains(listed, key)),
+        number >= limit("minimum"), number <= limit("maximum"), number > limit("exclusiveMinimum"), number < limit("exclusiveMaximum"),
+        *[size >= limit(f"min{name}") for name, size in sizes.items()], *[size <= limit(f"max{name}") for name, size in sizes.items()],
+    ]
+    # A rule that is not there, or is for another type of value, gives null.
+    return F.forall(F.array(*kept), lambda one: F.coalesce(one, F.lit(True)))
+
+
+def parts(value: Column, rules: Column) -> Column:
+    """The members of an object or array that have a schema, with its rules; references to results fit any."""
+    known = read(F.try_element_at(rules, F.lit("properties")), FIELDS)
+    other = F.when(~F.map_contains_key(rules, "patternProperties"), F.try_element_at(rules, F.lit("additionalProperties")))
+    each = F.when(~F.map_contains_key(rules, "prefixItems"), F.try_element_at(rules, F.lit("items")))
+
+    def part(member: Column, schema: Column) -> Column:
+        return F.struct(member.alias("value"), schema.alias("schema"))
+
+    members = F.transform(F.map_entries(read(value, FIELDS)), lambda entry: part(entry.value, F.coalesce(F.try_element_at(known, entry.key), other)))
+    items = F.transform(read(value, "array<variant>"), lambda item: part(item, each))
+    ruled = F.filter(F.coalesce(members, items, F.array()), lambda one: one.schema.isNotNull() & ~F.coalesce(F.map_contains_key(read(one.value, FIELDS), "$result"), F.lit(False)))
+    return F.transform(ruled, lambda one: F.struct(one.value.alias("value"), rules_of(one.schema).alias("rules")))
+
+
+def verdict(value: Column, rules: Column, depth: Column) -> Column:
+    """Whether a value ``fits`` its schema at all depths, and whether all rules met are ``known``."""
+
+    def known(rule: Column) -> Column:
+        old_style = rule.key.startswith("exclusive") & ~is_number(rule.value)
+        return rule.key.isin(CHECKED + REMARKS) & ~old_style
+
+    def deeper(state: Column, _: Column) -> Column:
+        return F.struct(
+            F.flatten(F.transform(state.nodes, lambda node: parts(node.value, node.rules))).alias("nodes"),
+            (state.fits & F.forall(state.nodes, lambda node: fits(node.value, node.rules))).alias("fits"),
+            (state.known & F.forall(state.nodes, lambda node: F.forall(F.map_entries(node.rules), known))).alias("known"),
+        )
+
+    start = F.struct(F.array(F.struct(value.alias("value"), rules.alias("rules"))).alias("nodes"), F.lit(True).alias("fits"), F.lit(True).alias("known"))
+    return F.aggregate(F.sequence(F.lit(1), depth), start, deeper)
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -73,16 +155,18 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Adds the parsed arguments (``value``) and a ``problem`` where the tool is unknown or they do not fit its schema."""
-    catalogue = tools.groupBy("name").agg(F.min("schema").alias("schema"))
-    known = calls.join(catalogue, "name", "left").withColumn("declared", F.from_json("schema", SCHEMA)).withColumn("value", F.try_parse_json("arguments"))
-    given = F.try_variant_get("value", "$", "map<string, variant>")
-    types, open_ = F.col("declared.properties"), F.coalesce("declared.additionalProperties", F.lit(True))
-    typed = F.forall(F.map_entries("given"), lambda entry: fits(entry.value, F.try_element_at(types, entry.key).type))
-    listed = F.forall(F.map_keys("given"), lambda key: open_ | F.coalesce(F.map_contains_key(types, key), F.lit(False)))
-    complete = F.forall(F.coalesce("declared.required", F.array().cast("array<string>")), lambda key: F.map_contains_key("given", key))
-    problem = F.when(F.col("schema").isNull(), "unknown tool").when(~F.coalesce(typed & listed & complete, F.lit(False)), "invalid arguments")
-    return known.withColumn("given", given).select(*CALL, "turn", "name", "arguments", "value", problem.alias("problem"))
+    """Adds the parsed arguments (``value``) and a ``problem`` where the tool is unknown or they do not, or may not, fit its schema."""
+    catalogue = tools.groupBy("name").agg(F.min("schema").alias("schema")).where(F.col("schema").isNotNull())
+    # Each step into a schema passes an opening brace, or ends at a plain true or false.
+    depth = F.length("schema") - F.length(F.translate("schema", "{", "")) + 1
+    catalogue = catalogue.select("name", rules_of(F.try_parse_json("schema")).alias("rules"), depth.alias("depth"))
+    known = calls.join(catalogue, "name", "left").withColumn("value", F.try_parse_json("arguments"))
+    known = known.withColumn("verdict", F.when(read(F.col("value"), FIELDS).isNotNull(), verdict(F.col("value"), F.col("rules"), F.col("depth"))))
+    problem = (
+        F.when(F.col("depth").isNull(), "unknown tool").when(~F.coalesce("verdict.fits", F.lit(False)), "invalid arguments")
+        .when(~F.col("verdict.known"), NOT_FULLY)
+    )
+    return known.select(*CALL, "turn", "name", "arguments", "value", problem.alias("problem"))
 
 
 def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -97,7 +181,8 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     result), ``call_id``, ``line`` and ``problem``. Sorted by the first five, a
     conversation reads in order: each call after those it needs, each result
     after its call. ``problem`` names what is wrong: ``unknown tool``,
-    ``invalid arguments``, ``unordered`` (needs itself, a missing or a later
+    ``invalid arguments``, ``not fully checked`` (nothing else is wrong, but the
+    schema has rules besides those in ``CHECKED``), ``unordered`` (needs itself, a missing or a later
     call), ``unanswered`` or, for a result, ``no call``. Such lines have no level
     or turn where none can be told. Every row has its line: of calls or results
     that share an identifier the least one links, and the others are a
@@ -120,7 +205,7 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
         return F.to_json(F.struct(*[fields[name].alias(name) for name in sorted(fields)]))
 
     repeated = F.when(F.col("repeated"), "repeated id")
-    problem = F.coalesce(repeated, "problem", F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "unordered"), F.when(F.col("answered").isNull(), "unanswered"))
+    problem = F.coalesce(repeated, F.when(F.col("problem") != NOT_FULLY, F.col("problem")), F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "unordered"), F.when(F.col("answered").isNull(), "unanswered"), "problem")
     call = {"id": F.col("call_id"), "name": F.col("name"), "type": F.lit("function")}
     call_line = F.when(F.col("value").isNotNull(), line(arguments=F.col("value"), **call)).otherwise(line(arguments=F.col("arguments"), **call))
     place = ["conv_id", "turn"]

@@ -72,5 +72,20 @@ def test_every_call_and_result_has_its_line(lines):
     assert told == [("four", 0, "no call"), ("one", 1, ""), ("three", 0, "no call"), ("two", 1, "repeated id")]
 
 
+def test_schemas_are_checked_at_all_depths(spark):
+    schema = {"type": "object", "properties": {
+        "unit": {"enum": ["C", "F", 1]}, "note": {"type": ["string", "null"], "maxLength": 3}, "code": {"type": "string", "pattern": "^a"},
+        "days": {"type": "array", "minItems": 1, "items": {"type": "object", "properties": {"n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 8}}, "required": ["n"]}},
+    }, "additionalProperties": {"type": "boolean"}}
+    good = [{"unit": "C"}, {"unit": 1.0}, {"note": None}, {"note": "abc"}, {"days": [{"n": 1}, {"n": 7.0}]}, {"days": {"$result": "0"}}, {"more": True}, {}]
+    bad = [{"unit": "K"}, {"unit": "1"}, {"note": 5}, {"note": "abcd"}, {"days": []}, {"days": [{"n": 1}, {"n": 0}]}, {"days": [{"n": 8}]}, {"days": [{}]}, {"days": [3]}, {"more": 1}]
+    given = [*good, *bad, {"code": "b"}, {"code": 1}]
+    calls = spark.createDataFrame([(1, str(i), i, "t", json.dumps(x), "") for i, x in enumerate(given)], CALLS)
+    results = spark.createDataFrame([(1, str(i), "ok", 0) for i in range(len(given))], RESULTS)
+    lines = chat_lines(spark.createDataFrame([], MESSAGES), calls, results, spark.createDataFrame([("t", json.dumps(schema))], "name string, schema string"))
+    got = [row.problem for row in lines.where("part = 1").orderBy("turn").collect()]
+    assert got == [None] * len(good) + ["invalid arguments"] * len(bad) + ["not fully checked", "invalid arguments"]
+
+
 def test_empty_tables(lines):
     assert lines([], [], []) == []
