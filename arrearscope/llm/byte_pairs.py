@@ -34,6 +34,8 @@ from arrearscope.llm.shared import slices, stored, text_bytes
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space whose cut depends on more than one neighbour: three in a row, or two at the end.
 WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+#: White space too long for the merger's splitter, whose memory grows with it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{512,}")
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 32
 #: Words whose ids a task remembers between batches.
@@ -57,16 +59,27 @@ def byte_alphabet() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """The exact merger of a tokenizer file, and the bytes of each id."""
+def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of a tokenizer file's byte strings, and those of its special tokens."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     alphabet = byte_alphabet()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
+
+
+@functools.lru_cache(maxsize=4)
+def load_merger(path: str, pattern: str) -> tiktoken.Encoding:
+    """Merges the bytes of each piece that the pattern cuts a text into."""
+    ranks, special = load_vocabulary(path)
+    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def load_tokenizer(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The exact merger of a tokenizer file, and the bytes of each id."""
+    ranks, special = load_vocabulary(path)
     by_id = {i: token for token, i in ranks.items()} | {i: text.encode() for text, i in special.items()}
-    return encoding, [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+    return load_merger(path, WORD_PATTERN), [by_id.get(i, b"") for i in range(max(by_id) + 1)]
 
 
 class Lexicon:
@@ -150,7 +163,9 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str, lexicon: Lexicon | None = None):
         self.exact, self.bytes_of = load_tokenizer(tokenizer_file)
-        self.special = tuple(self.exact.special_tokens_set)
+        self.one_piece = load_merger(tokenizer_file, "(?s).+")
+        self.special = load_vocabulary(tokenizer_file)[1]
+        self.specials = re.compile("(" + ("|".join(map(re.escape, self.special)) or "(?!)") + ")")
         self.lexicon = lexicon
         self.known: dict[str, bytes] = {}
 
@@ -165,6 +180,26 @@ class Encoder:
         merge = self.exact.encode_ordinary
         self.known.update((word, array("I", merge(" " + word)).tobytes()) for word in words)
 
+    def merge(self, text: str) -> list[int]:
+        """The ids of a text in which nothing is a special token.
+
+        Long white space is cut here as the pattern would cut it: its last
+        character belongs to what follows.
+        """
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self.exact.encode_ordinary(text[at : space.start()])
+            ids += self.one_piece.encode_ordinary(text[space.start() : end])
+            at = end
+        return ids + self.exact.encode_ordinary(text[at:])
+
+    def merge_whole(self, text: str) -> np.ndarray:
+        """The ids of a text, special tokens included."""
+        parts = self.specials.split(text)
+        ids = [[self.special[part]] if place % 2 else self.merge(part) for place, part in enumerate(parts)]
+        return np.array([i for own in ids for i in own], np.uint32)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.
 
@@ -181,7 +216,7 @@ class Encoder:
         known, out = self.known, []
         for text, parts, alone in zip(texts, cut, whole):
             if alone:
-                out.append(np.array(self.exact.encode(text, allowed_special="all"), np.uint32))
+                out.append(self.merge_whole(text))
             else:
                 first = np.array(self.exact.encode_ordinary(parts[0]), np.uint32).tobytes()
                 out.append(np.frombuffer(first + b"".join([known[word] for word in parts[1:]]), np.uint32))

@@ -40,6 +40,15 @@ def test_encoder_equals_the_library():
             assert encoder.decode(ids.tolist()) == text
 
 
+def test_long_white_space_is_cut_like_any_other():
+    tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), Encoder(default_tokenizer())
+    long = [space * 2_000_000 for space in " \n"] + ["a" * 2_000_000]
+    texts = [text for space in long for text in (space, f"a{space}b")]
+    texts += [f"x{a * 700}{b}{c}" for a in " \n\t\u3000" for b in ("", " ", "\n", "\x1c", "\u3000") for c in ("", "b", "'s", "<|endoftext|>", "<|endoftext|>  ")]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_of_a_table(spark):
     rows = [(i, text, "x", 1) for i, text in enumerate(TEXTS)] + [(None, None, None, None), (3, "a  b", "x", 1)]
     got = round_trip(spark.createDataFrame(rows, "doc_id long, text string, n_tokens string, lang int")).collect()
