@@ -255,7 +255,16 @@ def scan_levels(filed: pa.Table, length: int) -> pa.Table:
     return table(rows, VERDICTS)
 
 
-def cut_batch(batch: Batch, answers: pa.Table, shelves: int) -> pa.Table:
+def with_split_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Marks all bytes of each UTF-8 character of which some are removed."""
+    if not removed.any():
+        return removed
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    begins = np.concatenate([[0], begins[begins > 0]])
+    return np.repeat(np.logical_or.reduceat(removed, begins), np.diff([*begins, len(data)]))
+
+
+def cut_batch(batch: Batch, answers: pa.Table, shelves: int, whole_characters: bool) -> pa.Table:
     """The batch's documents without what earlier documents hold."""
     runs, first = batch.passages(known_elsewhere(answers), shelves)
     verdicts = {place: bits for place, bits in zip(answers["shelf"].to_pylist(), answers["repeated"].to_pylist()) if bits}
@@ -271,6 +280,8 @@ def cut_batch(batch: Batch, answers: pa.Table, shelves: int) -> pa.Table:
         hits[begin + batch.length : begin + batch.length + count] = 1 if rank > first[text][1] else repeated_in[text]
     hits = np.cumsum(hits, dtype=np.int32)
     removed = hits[batch.length :] > hits[: -batch.length]
+    if whole_characters:
+        removed = with_split_characters(batch.data, removed)
     sizes = np.diff(batch.bounds)
     before = np.concatenate([[0], np.cumsum(removed)])
     begins = removed.copy()
@@ -300,7 +311,7 @@ def in_batches(docs: DataFrame, batches: int) -> DataFrame:
     return placed.select(F.col("batch").cast("int").alias("batch"), "doc_id", "text")
 
 
-def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, batch_bytes: int = BATCH_BYTES, whole_characters: bool = False) -> DataFrame:
     """Cuts from every text each byte of a passage that an earlier document holds.
 
     ``docs`` needs ``doc_id`` (a whole number) and ``text``, which is treated
@@ -310,7 +321,8 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, batch_bytes: in
     ``n_removed``, ``n_spans`` (unbroken removed runs) and ``kept``, the
     remaining bytes. A null text counts as empty. Rows with one id are one
     document, rows without an id come after all others; other columns are
-    ignored.
+    ignored. With ``whole_characters`` the rest of a character that a cut would
+    split goes too, so that ``kept`` is text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shelves = 1 + size // batch_bytes
@@ -326,7 +338,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, batch_bytes: in
         return scan_levels(filed, length)
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return cut_batch(Batch(docs, length), answers, shelves)
+        return cut_batch(Batch(docs, length), answers, shelves, whole_characters)
 
     anchors = batches.applyInArrow(anchors_of, from_arrow_schema(ANCHORS))
     shared = anchors.groupBy("shelf").applyInArrow(share_anchors, from_arrow_schema(ANCHORS))

@@ -19,7 +19,7 @@ def test_stages_keep_what_is_clean(spark):
     shared = " ".join(f"shared{i}" for i in range(20))
     rows = [(i, text, ["en", "de"][i % 2], "s", len(text)) for i, text in texts.items()]
     rows += [(20, texts[0], "en", "s", 1), (20, texts[0], "en", "s", 1), (21, "12 34", "en", "s", 5), (22, None, "en", "s", None), (23, "", None, None, 0), (None, texts[1], "de", "s", 1)]
-    rows += [(30, "the first è" + shared + "ü house and river", None, "s", 1), (31, "children play é" + shared + "ö often, write to me@home.org", None, None, 1)]
+    rows += [(30, "the first è" + shared + "ü house and river", None, "s", 1), (31, "children \ufffd play é" + shared + "ö often, write to me@home.org", None, None, 1)]
     docs, kept = spark.createDataFrame(rows, SCHEMA), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
@@ -28,8 +28,8 @@ def test_stages_keep_what_is_clean(spark):
     assert set(kept["language"]) == {*texts, 20, 30, 31, None}
     assert len(kept["near_copies"]) == docs.count() == len(texts) + 2
     assert kept["repeated_passages"][30].text == rows[-2][1]
-    assert kept["personal_data"][31].text == "children play é often, write to <email>"
-    assert kept["personal_data"][31].n_chars == len("children play é often, write to <email>")
+    assert kept["personal_data"][31].text == "children \ufffd play é often, write to <email>"
+    assert kept["personal_data"][31].n_chars == len("children \ufffd play é often, write to <email>")
     assert all(kept["personal_data"][i].lang == ["en", "de"][i % 2] for i in texts)
     encoder, ids = Encoder(default_tokenizer()), {}
     for piece in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect()):
