@@ -56,8 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
     A cut can split a character; what remains of it goes too.
     """
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = remove_repeats(by_row(docs)).where("n_removed < n_bytes").select(F.col("doc_id").alias("row_id"), F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string")).alias("text"))
+    cut = remove_repeats(by_row(docs), whole_characters=True).where("n_removed < n_bytes")
+    text = cut.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("text"))
     return docs.drop("text").join(text, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
