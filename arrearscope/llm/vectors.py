@@ -22,19 +22,20 @@ LIST_ROWS = 4096
 QUERY_ROWS = 16384
 
 
-def usable_vectors(table: DataFrame, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:
+def usable_vectors(table: DataFrame, value: Callable[[Column], Column] = lambda x: x, *others: str) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows that can take part in a search.
 
     Rows without an id, and vectors that are null, empty or hold null or
     non-finite components, are left out. Shorter vectors are filled up with
     zeros, which changes no inner product. ``value`` maps every component.
+    ``others`` names further columns to keep.
     """
-    doubles = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    doubles = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *others)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = doubles.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
     width = good.agg(F.max(F.size("vector"))).first()[0] or 1
     padded = F.concat(F.transform("vector", value), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
-    return good.select("vec_id", padded.alias("vector"))
+    return good.select("vec_id", padded.alias("vector"), *others)
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
