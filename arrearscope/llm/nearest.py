@@ -94,7 +94,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = HITS,
             yield pa.RecordBatch.from_arrays(columns, ["query_id", "vector", "list", "least"])
 
     def sampled_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best members of the sample, so that no query ends with fewer hits than the sample has for it."""
+        """The best members of the sample, for queries whose lists hold too few hits."""
         for batch in few_at_a_time(batches):
             query_ids, asking = batch["query_id"].to_numpy(), matrix(batch["vector"])
             scores = np.where(query_ids[:, None] == training_ids[None, :], -np.inf, asking @ training.T)
@@ -117,9 +117,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = HITS,
         return best
 
     queries = queries.select(F.col("query_id").cast("long").alias("query_id"), "vector")
-    known = queries.mapInArrow(sampled_hits, "query_id long, vec_id long, score double") if len(training) else None
+    spare = queries.mapInArrow(sampled_hits, "query_id long, vec_id long, score double") if len(training) else None
     routed = queries.mapInArrow(route, "query_id long, vector array<double>, list int, least double")
-    return search_lists(dealt, routed, lists, queries.count(), search, most, known)
+    return search_lists(dealt, routed, lists, queries.count(), search, most, spare)
 
 
 def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -151,15 +151,15 @@ def search_lists(
     queries: int,
     search: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], Best],
     most: int,
-    known: DataFrame | None = None,
+    spare: DataFrame | None = None,
 ) -> DataFrame:
     """Runs ``search(list, query ids, queries, least scores, vector ids, vectors)`` where a query was sent.
 
     ``routed`` has ``query_id``, ``vector``, ``list`` and ``least``, a score that
-    the query's last hit reaches. Merges the hits of all lists with those that
-    are ``known`` (``query_id``, ``vec_id``, ``score``) already, in which case an
-    id counts once. Returns ``query_id``,
-    ``rank``, ``vec_id`` and ``score``.
+    the query's last hit reaches. Merges the hits of all lists. Where they are
+    fewer than ``most``, those in ``spare`` (``query_id``, ``vec_id``, ``score``)
+    fill the empty places; an id then counts once. Returns ``query_id``, ``rank``,
+    ``vec_id`` and ``score``.
     """
     blocks = 1 + queries // QUERY_ROWS
     parts = F.element_at(F.array(*[F.lit(lists.get(number, (1, 0.0))[0]) for number in range(max(lists, default=0) + 1)]), F.col("list") + 1)
@@ -178,9 +178,12 @@ def search_lists(
 
     keys = ["list", "part", "block"]
     found = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(hits, "query_id long, vec_id long, score double")
-    if known is not None:
-        found = found.unionByName(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    own = Window.partitionBy("query_id")
+    if spare is not None:
+        found = found.withColumn("spare", F.lit(False)).unionByName(spare.withColumn("spare", F.lit(True)))
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("spare").alias("spare"))
+        found = found.withColumn("place", F.row_number().over(own.orderBy("spare", F.desc("score"), "vec_id"))).where(F.col("place") <= most)
+    rank = F.row_number().over(own.orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= most)
 
 

@@ -56,7 +56,9 @@ def test_approximate_search_finds_nine_of_ten(spark, medium_dir):
     assert np.mean(shared) >= 0.9
 
 
-def test_approximate_search_over_many_lists(spark, small_lists):
+def test_approximate_search_over_many_lists(spark, small_lists, monkeypatch):
+    """The sample is a small part of the table, so the lists must find the neighbours."""
+    monkeypatch.setattr(nearest, "TRAINING_ROWS", 150)
     rng = np.random.default_rng(8)
     table = [(i, rng.normal(size=64).tolist(), "x", 0) for i in range(3000)]
     usable = usable_vectors(spark.createDataFrame(table, SCHEMA))
