@@ -28,7 +28,7 @@ from arrearscope.functions import (
 from arrearscope.operators import cleaning, features, preprocessing
 from arrearscope.plans import schema as S
 from arrearscope.plans.mart import LoanMart
-from arrearscope.sources import landed_month_counts, upsert_partitions
+from arrearscope.sources import MonthTable, landed_month_counts
 
 
 def mart(spark: SparkSession, source_dir: str, **kwargs) -> LoanMart:
@@ -573,11 +573,12 @@ UPSERT_COLUMNS = [
 
 
 def upsert_loan_months(raw: DataFrame, path: str, month: str | None = None) -> None:
-    """Cleans a ledger delivery and replaces the stored months it contains.
+    """Cleans a ledger delivery and replaces one month of the stored ledger, or all of it.
 
     With ``month`` the delivery must hold that month only: rows of another
     month are rejected and an empty delivery fails. Other stored months are
-    never touched, and repeating a delivery leaves the table unchanged.
+    never touched, and repeating a delivery leaves the table unchanged. Without
+    it the delivery is the whole ledger, so months it lacks vanish.
     """
     clean = cleaning.clean_loans(raw, S.LOAN_AMOUNTS)
     if month is not None:
@@ -586,15 +587,11 @@ def upsert_loan_months(raw: DataFrame, path: str, month: str | None = None) -> N
             raise ValueError(f"delivery for {month} holds rows of other months")
         if clean.limit(1).count() == 0:
             raise ValueError(f"delivery for {month} is empty")
-    upsert_partitions(clean.select(*UPSERT_COLUMNS), path, ["snapshot_date"])
+    MonthTable(raw.sparkSession, path).replace(clean.select(*UPSERT_COLUMNS), None if month is None else [month])
 
 
 def read_loan_months(spark: SparkSession, path: str) -> DataFrame:
-    schema = (
-        "loan_id string, installment_num int, Customer_ID string, loan_start_date date, tenure int, loan_amt double, "
-        "due_amt double, paid_amt double, overdue_amt double, balance double, snapshot_date date"
-    )
-    return spark.read.schema(schema).parquet(path).select(*UPSERT_COLUMNS)
+    return MonthTable(spark, path).read()
 
 
 def silver_loans_month_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

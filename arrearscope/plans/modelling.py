@@ -4,7 +4,8 @@ Trained state outlives the mart's derived tables: each training run lives under
 a content fingerprint of its inputs and a digest of the code, so retraining on
 unchanged tables reuses the stored sweep, unless a fresh run is asked for. Promotion decisions are appended to a registry table;
 the deployed champion is the latest decision's champion. Predictions and
-monitoring tables are partitioned by month and upserted one month at a time.
+monitoring tables are kept by month; each prediction carries a digest of the
+inputs it was made from, so that only loans whose inputs changed are scored again.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from arrearscope.operators import metrics, monitoring, preprocessing, training
 from arrearscope.operators.fingerprint import combine_fingerprints, content_fingerprint
 from arrearscope.plans import schema as S
 from arrearscope.plans.mart import CODE_DIGEST, LoanMart
-from arrearscope.sources import is_complete, materialize, path_exists, read_table, upsert_partitions
+from arrearscope.sources import MonthTable, is_complete, materialize, read_table
 from arrearscope.sources.storage import read_text_file, write_text_file
 
 RECALL_FLOOR = 0.70
@@ -510,8 +511,12 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def predictions_path(m: LoanMart) -> str:
-    return f"{m.home}/serving/predictions"
+#: Digest of a loan's inputs, stored with its prediction.
+INPUT_HASH = "input_hash"
+
+
+def prediction_table(m: LoanMart) -> MonthTable:
+    return MonthTable(m.spark, f"{m.home}/serving/predictions_by_month")
 
 
 def utc_time(now: datetime | None) -> datetime:
@@ -539,17 +544,22 @@ def _month_literal(month: str | date) -> F.Column:
     return F.lit(str(month)).cast("date")
 
 
-def score_months(m: LoanMart, champion: Champion, months: list[str] | None, now: datetime | None = None) -> DataFrame:
-    """Scores the given months (all when None) and upserts their prediction partitions."""
-    if champion is None:
-        raise NoChampionError("no champion is deployed")
-    rows = _in_months(champion_inputs(m, champion), months)
-    if rows.limit(1).count() == 0:
-        raise ValueError("no loans to score for the requested months")
-    vec = training.assemble(rows, champion.features, ["loan_id", "Customer_ID", "snapshot_date", "data_split"])
-    scored = champion.load_model().transform(vec)
+def with_input_hash(inputs: DataFrame, champion: Champion) -> DataFrame:
+    """Adds a digest of all that a prediction depends on or repeats.
+
+    Inputs are rounded first: a mean can differ in its last digits between two
+    builds of the same table.
+    """
+    values = [F.round(F.col(c).cast("double"), 9) for c in champion.features]
+    return inputs.withColumn(INPUT_HASH, F.xxhash64("Customer_ID", "data_split", *values))
+
+
+def predict(champion: Champion, inputs: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The champion's prediction for each row of its inputs."""
+    keep = ["loan_id", "Customer_ID", "snapshot_date", "data_split", INPUT_HASH]
+    scored = champion.load_model().transform(training.assemble(inputs, champion.features, keep))
     p = training.probability_of_default_column()
-    out = scored.select(
+    return scored.select(
         "loan_id",
         "Customer_ID",
         "snapshot_date",
@@ -560,35 +570,63 @@ def score_months(m: LoanMart, champion: Champion, months: list[str] | None, now:
         F.lit(champion.threshold).alias("decision_threshold"),
         (p >= F.lit(champion.threshold)).cast("int").alias("predicted_label"),
         F.lit(utc_time(now).isoformat(sep=" ") + "+00:00").cast("timestamp").alias("prediction_created_at_utc"),
+        INPUT_HASH,
     )
-    upsert_partitions(out, predictions_path(m), ["snapshot_date"])
+
+
+def score_months(m: LoanMart, champion: Champion, months: list[str] | None, now: datetime | None = None) -> DataFrame:
+    """Scores all loans of the given months and puts them in place of the stored predictions.
+
+    Without months the whole feature store is scored; predictions of months
+    that it no longer has vanish.
+    """
+    if champion is None:
+        raise NoChampionError("no champion is deployed")
+    rows = with_input_hash(_in_months(champion_inputs(m, champion), months), champion)
+    if rows.limit(1).count() == 0:
+        raise ValueError("no loans to score for the requested months")
+    prediction_table(m).replace(predict(champion, rows, now), months)
     return read_predictions(m, months)
 
 
 def read_predictions(m: LoanMart, months: list[str] | None = None) -> DataFrame:
     schema = (
-        "loan_id string, Customer_ID string, data_split string, model_name string, model_version string, "
-        "default_probability double, decision_threshold double, predicted_label int, "
-        "prediction_created_at_utc timestamp, snapshot_date date"
+        "loan_id string, Customer_ID string, snapshot_date date, data_split string, model_name string, model_version string, "
+        "default_probability double, decision_threshold double, predicted_label int, prediction_created_at_utc timestamp"
     )
-    if not path_exists(m.spark, predictions_path(m)):
-        return m.spark.createDataFrame([], schema).select(*PREDICTION_COLUMNS)
-    return _in_months(m.spark.read.schema(schema).parquet(predictions_path(m)).select(*PREDICTION_COLUMNS), months)
+    table = prediction_table(m)
+    return table.read(months).select(*PREDICTION_COLUMNS) if table.exists() else m.spark.createDataFrame([], schema)
 
 
-def champion_predictions(m: LoanMart, champion: Champion) -> DataFrame:
-    """The champion's predictions for every loan of the feature store.
+def refresh_predictions(m: LoanMart, champion: Champion, months: list[str] | None = None, now: datetime | None = None) -> list[str]:
+    """Brings the stored predictions in line with the feature store; returns the months that changed.
 
-    Months with loans that it has not scored yet, be they new or scored by an
-    earlier model, are scored first.
+    Loans that are new, were scored by another model or have other inputs than
+    at their last scoring are scored; those that are gone lose their prediction.
+    All others keep theirs as it is. ``months`` limits the comparison.
     """
-    own = F.col("model_version") == champion.model_version
-    loans = m.feature_store().select("loan_id", "snapshot_date")
-    unscored = loans.join(read_predictions(m).where(own), ["loan_id", "snapshot_date"], "left_anti")
-    months = sorted(row[0].isoformat() for row in unscored.select("snapshot_date").distinct().collect())
-    if months:
-        score_months(m, champion, months)
-    return read_predictions(m).where(own)
+    keys = ["loan_id", "snapshot_date"]
+    current = with_input_hash(_in_months(champion_inputs(m, champion), months), champion)
+    table = prediction_table(m)
+    if not table.exists():
+        table.replace(predict(champion, current, now), months)
+        return sorted(table.rows())
+    stored = table.read(months)
+    same = (F.col("model_version") == champion.model_version) & (F.col(INPUT_HASH) == F.col("now_hash"))
+    known = current.select(*keys, F.col(INPUT_HASH).alias("now_hash"))
+    changed = stored.select(*keys, "model_version", INPUT_HASH).join(known, keys, "full_outer").where(~F.coalesce(same, F.lit(False)))
+    stale = sorted(row[0].isoformat() for row in changed.select("snapshot_date").distinct().collect())
+    if stale:
+        kept = table.read(stale).join(_in_months(known, stale), keys).where(same).drop("now_hash")
+        fresh = _in_months(current, stale).join(kept.select(*keys), keys, "left_anti")
+        table.replace(kept.unionByName(predict(champion, fresh, now)), stale)
+    return stale
+
+
+def champion_predictions(m: LoanMart, champion: Champion) -> DataFrame:
+    """The champion's prediction for every loan of the feature store, after bringing them up to date."""
+    refresh_predictions(m, champion)
+    return read_predictions(m)
 
 
 MONITORING_TABLE_COLUMNS = ["snapshot_date", "data_split", "model_name", "model_version", *monitoring.MONITORING_COLUMNS[2:]]
@@ -624,8 +662,15 @@ def monitoring_tables(m: LoanMart, champion: Champion, predictions: DataFrame, m
     return model.withColumns(named).select(*MONITORING_TABLE_COLUMNS), drift.withColumns(named).select(*FEATURE_DRIFT_COLUMNS)
 
 
+def monitoring_table(m: LoanMart, name: str) -> MonthTable:
+    return MonthTable(m.spark, f"{m.home}/serving/{name}_by_month")
+
+
 def monitor_months(m: LoanMart, months: list[str] | None) -> DataFrame:
-    """Monitoring rows for stored predictions of the given months, upserted by month."""
+    """Monitoring rows for stored predictions of the given months, in place of their earlier ones.
+
+    Without months all predictions are monitored, and months without any vanish.
+    """
     preds = read_predictions(m, months)
     versions = [r[0] for r in preds.select("model_version").distinct().collect()]
     if not versions:
@@ -635,12 +680,8 @@ def monitor_months(m: LoanMart, months: list[str] | None) -> DataFrame:
         for version in versions
     ]
     for name, parts in zip(("model_monitoring", "feature_drift_monitoring"), zip(*tables)):
-        upsert_partitions(functools.reduce(DataFrame.unionByName, parts), f"{m.home}/serving/{name}", ["snapshot_date"])
-    return read_monitoring(m, months)
-
-
-def read_monitoring(m: LoanMart, months: list[str] | None = None) -> DataFrame:
-    return _in_months(m.spark.read.parquet(f"{m.home}/serving/model_monitoring").select(*MONITORING_TABLE_COLUMNS), months)
+        monitoring_table(m, name).replace(functools.reduce(DataFrame.unionByName, parts), months)
+    return monitoring_table(m, "model_monitoring").read(months)
 
 
 def _champion_for_version(m: LoanMart, version: str) -> Champion:
@@ -840,7 +881,7 @@ def training_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_batch_scoring(spark: SparkSession, source_dir: str, month: str | None = None, now: datetime | None = None) -> DataFrame:
-    """Scores one month (all months when absent) with the deployed champion and upserts them."""
+    """Scores one month (all months when absent) with the deployed champion and replaces its stored predictions."""
     m = _mart(spark, source_dir)
     champion = ensure_deployed(m)
     return score_months(m, champion, None if month is None else [month], now)
@@ -911,10 +952,9 @@ def feature_importance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     non-train months, so drift in features the model leans on stands out."""
     m = _mart(spark, source_dir)
     champion = ensure_deployed(m)
-    drift_path = f"{m.home}/serving/feature_drift_monitoring"
     champion_predictions(m, champion)
     monitor_months(m, None)
-    drift_rows = spark.read.parquet(drift_path).where(
+    drift_rows = monitoring_table(m, "feature_drift_monitoring").read().where(
         (F.col("model_version") == champion.model_version) & (F.col("data_split") != "train")
     )
     per_feature = drift_rows.groupBy("feature_name").agg(

@@ -1,5 +1,6 @@
 """Readers and writers: raw text sources, stored Parquet tables, CSV export."""
 
+from arrearscope.sources.months import MonthTable
 from arrearscope.sources.raw import (
     MissingColumnsError,
     as_text,
@@ -17,14 +18,15 @@ from arrearscope.sources.storage import (
     path_exists,
     qualified,
     read_table,
+    source_files,
     source_state,
     storage_root,
-    upsert_partitions,
     write_table,
 )
 
 __all__ = [
     "MissingColumnsError",
+    "MonthTable",
     "as_text",
     "check_required_columns",
     "export_csv",
@@ -37,9 +39,9 @@ __all__ = [
     "read_csv_text",
     "read_parquet_text",
     "read_table",
+    "source_files",
     "source_state",
     "storage_root",
     "text_schema",
-    "upsert_partitions",
     "write_table",
 ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,21 +58,33 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def source_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """A table's files, each with its size and modification time; none where the table is missing."""
+    fs, hpath = _fs_path(spark, path)
+    files, folders = {}, [hpath] if fs.exists(hpath) else []
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                files[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return files
+
+
 def source_state(spark: SparkSession, path: str) -> str:
     """A digest of a table's files: their paths, sizes and modification times.
 
     It changes whenever files are added, removed or rewritten. A missing
     table has a state of its own.
     """
+    files = source_files(spark, path)
+    return hashlib.sha1("\n".join(sorted(f"{name}|{state}" for name, state in files.items())).encode()).hexdigest()[:12]
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's files and folders; none where it is missing."""
     fs, hpath = _fs_path(spark, path)
-    files, folders = [], [hpath] if fs.exists(hpath) else []
-    while folders:
-        for status in fs.listStatus(folders.pop()):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            else:
-                files.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:12]
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -89,6 +102,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file that appears whole; fails where one is there already."""
+    draft = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    write_text_file(spark, draft, text)
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) or not fs.rename(_fs_path(spark, draft)[1], hpath):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
@@ -136,23 +158,6 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return read_table(df.sparkSession, path, schema=schema, columns=columns)
 
 
-def upsert_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replaces only the partitions present in ``df``; all others are kept.
-
-    Reruns with the same rows leave the same table, so monthly jobs can be
-    replayed safely. Dynamic overwrite writes no ``_SUCCESS`` marker, so such
-    tables are checked with ``path_exists``.
-    """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes a header CSV folder; one file only on request."""
     out = df.coalesce(1) if single_file else df

@@ -12,6 +12,8 @@ kept per key for the life of the stream.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from arrearscope.operators import cleaning
 from arrearscope.operators.features import arrears
 from arrearscope.plans import schema as S
 from arrearscope.plans.mart import LoanMart
-from arrearscope.sources import text_schema
+from arrearscope.sources import source_files, text_schema
+from arrearscope.sources.storage import read_text_file, write_text_file
 from arrearscope.streaming.changelog import batch_writer, current_view, run_available
 
 MONTHLY_SCHEMA = "Customer_ID string, snapshot_date date, event_count long, " + ", ".join(f"{s} double" for s in S.SIGNALS)
@@ -43,9 +46,18 @@ def table_glob(source_dir: str, name: str) -> str:
     return f"{source_dir}/{{{name}.parquet}}"
 
 
-def _stream_home(m: LoanMart, name: str) -> tuple[str, str]:
+def _stream_home(m: LoanMart, name: str, source: str) -> tuple[str, str]:
+    """Where a stream keeps its progress and its changes.
+
+    A stream cannot take back rows. When files that it has read are gone or
+    rewritten it starts anew in a folder of its own.
+    """
     base = f"{m.home}/streams/{name}"
-    return f"{base}/checkpoint", f"{base}/changes"
+    known = json.loads(read_text_file(m.spark, f"{base}/files.json") or '{"run": 0, "files": {}}')
+    files = source_files(m.spark, m.source_path(source))
+    run = known["run"] + any(files.get(path) != state for path, state in known["files"].items())
+    write_text_file(m.spark, f"{base}/files.json", json.dumps({"run": run, "files": files}))
+    return f"{base}/{run}/checkpoint", f"{base}/{run}/changes"
 
 
 def clickstream_monthly_stream_from(events: DataFrame, changes: str, checkpoint: str) -> None:
@@ -68,7 +80,7 @@ def clickstream_monthly_stream(spark: SparkSession, source_dir: str, files_per_b
     """Per-customer monthly signal means maintained as clickstream rows stream in."""
     m = LoanMart(spark, source_dir)
     columns = m.source("clickstream").columns
-    checkpoint, changes = _stream_home(m, "clickstream_monthly")
+    checkpoint, changes = _stream_home(m, "clickstream_monthly", "clickstream")
     events = _raw_stream(spark, table_glob(m.source_dir, "clickstream"), columns, files_per_batch)
     clickstream_monthly_stream_from(events, changes, checkpoint)
     cols = ["Customer_ID", "snapshot_date", "event_count", *S.SIGNALS]
@@ -124,7 +136,7 @@ def label_store_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     """Default labels emitted incrementally as ledger rows arrive, upserted by loan."""
     m = LoanMart(spark, source_dir)
     columns = m.source("lms").columns
-    checkpoint, changes = _stream_home(m, "label_store")
+    checkpoint, changes = _stream_home(m, "label_store", "lms")
     rows = _raw_stream(spark, table_glob(m.source_dir, "lms"), columns, files_per_batch)
     label_store_stream_from(rows, changes, checkpoint)
     cols = ["loan_id", "Customer_ID", "snapshot_date", "label_observation_date", "label", "label_def"]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from arrearscope.plans import datamart
 from arrearscope.plans.mart import LoanMart
-from arrearscope.sources import MissingColumnsError, check_required_columns, is_complete, upsert_partitions
+from arrearscope.sources import MissingColumnsError, MonthTable, check_required_columns, is_complete
 
 
 def test_missing_required_columns_are_named(spark):
@@ -18,15 +19,24 @@ def test_missing_required_columns_are_named(spark):
         check_required_columns(df, ["Customer_ID", "Name", "Age"], "attributes")
 
 
-def test_upsert_replaces_only_given_months_and_is_idempotent(spark, scratch):
-    path = os.path.join(scratch, "t")
-    first = spark.createDataFrame([("a", "2024-01-01", 1), ("b", "2024-02-01", 2)], "k string, m string, v int")
-    upsert_partitions(first, path, ["m"])
-    again = spark.createDataFrame([("c", "2024-02-01", 3)], "k string, m string, v int")
-    upsert_partitions(again, path, ["m"])
-    upsert_partitions(again, path, ["m"])
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", F.col("m").cast("string")).collect())
-    assert got == [("a", 1, "2024-01-01"), ("c", 3, "2024-02-01")]
+def test_replacing_months_touches_no_other_and_is_idempotent(spark, scratch):
+    table, schema = MonthTable(spark, os.path.join(scratch, "t")), "k string, snapshot_date date, v int"
+    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
+    with pytest.raises(ValueError, match="no table"):
+        table.read()
+    table.replace(spark.createDataFrame([("a", january, 1), ("b", february, 2), ("x", None, 9)], schema))
+    again = spark.createDataFrame([("c", february, 3), ("d", february, None), ("e", march, 5)], schema)
+    for _ in range(2):
+        table.replace(again, ["2024-02-01"])
+        assert sorted(tuple(row) for row in table.read().collect()) == [("a", january, 1), ("c", february, 3), ("d", february, None)]
+    assert table.rows() == {"2024-01-01": 1, "2024-02-01": 2}
+    # A table may be read while its months are replaced, and a month without rows vanishes.
+    table.replace(table.read().where("v = 3"), ["2024-02-01"])
+    table.replace(again.limit(0), ["2024-01-01"])
+    assert table.rows() == {"2024-02-01": 1}
+    assert table.read(["2024-01-01"]).collect() == [] and table.read().schema == again.schema
+    table.replace(again)
+    assert table.rows() == {"2024-02-01": 2, "2024-03-01": 1}
 
 
 def test_ledger_month_delivery_rejects_other_months(spark, small_dir, scratch):
