@@ -139,11 +139,11 @@ class LoanMart:
         csv = f"{self.source_dir}/{name}.csv"
         return csv if path_exists(self.spark, csv) else f"{self.source_dir}/{name}.parquet"
 
-    def source(self, name: str) -> DataFrame:
-        """A raw source as text, after its required-column check."""
+    def source(self, name: str, files: list[str] | None = None) -> DataFrame:
+        """A raw source as text, or some of its files, after its required-column check."""
         path = self.source_path(name)
         read = read_csv_text if path.endswith(".csv") else read_parquet_text
-        return read(self.spark, path, S.REQUIRED_COLUMNS[name], name)
+        return read(self.spark, files or path, S.REQUIRED_COLUMNS[name], name)
 
     def bronze(self, name: str) -> DataFrame:
         """The landed raw source, partitioned by its raw month text."""
@@ -167,8 +167,8 @@ class LoanMart:
 
     # --- clean layer -----------------------------------------------------
 
-    def clean_frame(self, name: str) -> DataFrame:
-        raw = self.raw(name)
+    def clean_frame(self, name: str, raw: DataFrame | None = None) -> DataFrame:
+        raw = self.raw(name) if raw is None else raw
         if name == "attributes":
             return cleaning.clean_attributes(raw)
         if name == "financials":

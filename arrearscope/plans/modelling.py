@@ -619,7 +619,7 @@ def refresh_predictions(m: LoanMart, champion: Champion, months: list[str] | Non
     if stale:
         kept = table.read(stale).join(_in_months(known, stale), keys).where(same).drop("now_hash")
         fresh = _in_months(current, stale).join(kept.select(*keys), keys, "left_anti")
-        table.replace(kept.unionByName(predict(champion, fresh, now)), stale)
+        table.replace(predict(champion, fresh, now).unionByName(kept), stale)
     return stale
 
 

@@ -33,8 +33,8 @@ def check_required_columns(df: DataFrame, required: Sequence[str], source: str)
     return df
 
 
-def read_csv_text(spark: SparkSession, path: str, required: Sequence[str], source: str) -> DataFrame:
-    """Header CSV read with every column as text and no type inference.
+def read_csv_text(spark: SparkSession, path: str | list[str], required: Sequence[str], source: str) -> DataFrame:
+    """Header CSV, a table or some of its files, read with every column as text and no type inference.
 
     Cells may be quoted, with inner quotes doubled, and may then hold line
     breaks. Empty cells are NULL; all others keep every character.
@@ -44,9 +44,9 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str], sourc
     return reader.schema(text_schema(columns)).csv(path)
 
 
-def read_parquet_text(spark: SparkSession, path: str, required: Sequence[str], source: str) -> DataFrame:
-    """Parquet export read as text columns after the required-column check."""
-    df = spark.read.parquet(path)
+def read_parquet_text(spark: SparkSession, path: str | list[str], required: Sequence[str], source: str) -> DataFrame:
+    """Parquet export, a table or some of its files, read as text columns after the required-column check."""
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     check_required_columns(df, required, source)
     return as_text(df)
 

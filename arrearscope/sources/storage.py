@@ -58,6 +58,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def plain_path(spark: SparkSession, address: str) -> str:
+    """A file's address, in which special characters are escaped, as a path."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address)).toString()
+
+
 def source_files(spark: SparkSession, path: str) -> dict[str, str]:
     """A table's files, each with its size and modification time; none where the table is missing."""
     fs, hpath = _fs_path(spark, path)
