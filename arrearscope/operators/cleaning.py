@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearscope.functions import (
@@ -184,6 +184,45 @@ def clean_loans(raw: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return dedupe_loans(type_loans(raw, amounts))
 
 
+# --- rows that cleaning drops -----------------------------------------------
+
+MISSING_KEY, REPEAT, CONFLICT, KEPT = "missing_key", "repeat", "conflict", "kept"
+
+
+def dropped_rows(raw: DataFrame, exprs: Mapping[str, Column], required: Sequence[str], keys: Sequence[str], kept: DataFrame) -> DataFrame:
+    """Every raw row that a clean table does not hold, with the reason.
+
+    ``exprs`` are the clean table's columns, ``kept`` is that table. A row
+    without one of the ``required`` columns has outcome ``missing_key``. Of the
+    rows with one key the table keeps one; another is a ``repeat`` if it cleans
+    to the same values and a ``conflict`` otherwise. Without ``keys`` only
+    missing ones are dropped.
+
+    Returns ``snapshot_date`` (cleaned), ``outcome``, ``repeats`` (how often the
+    same raw row was dropped) and ``raw``, its text.
+    """
+    # Equal raw rows are one row from here on, so a row that was sent very often is no hot spot.
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("repeats"))
+    rows = distinct.select(F.struct(*raw.columns).alias("raw"), "repeats", F.struct(*[v.alias(c) for c, v in exprs.items()]).alias("clean"))
+    lacks_key = F.lit(False)
+    for c in required:
+        lacks_key |= F.col(f"clean.{c}").isNull()
+    columns = [F.col("clean.snapshot_date"), "outcome", "repeats", "raw"]
+    missing = rows.where(lacks_key).withColumn("outcome", F.lit(MISSING_KEY)).select(*columns)
+    if not keys:
+        return missing
+    held = kept.select(F.struct(*exprs).alias("held"))
+    same_key, same_values = F.lit(True), F.lit(True)
+    for c in exprs:
+        equal = F.col(f"clean.{c}").eqNullSafe(F.col(f"held.{c}"))
+        same_key, same_values = (same_key & equal, same_values) if c in keys else (same_key, same_values & equal)
+    judged = rows.where(~lacks_key).join(held, same_key).withColumn("outcome", F.when(same_values, REPEAT).otherwise(CONFLICT))
+    # One of the rows that clean to the kept values is the kept row itself: the first by its text.
+    first = F.row_number().over(Window.partitionBy(*[F.col(f"clean.{c}") for c in keys], "outcome").orderBy("raw")) == 1
+    left = judged.withColumn("repeats", F.col("repeats") - (first & (F.col("outcome") == REPEAT)).cast("int"))
+    return missing.unionByName(left.where(F.col("repeats") > 0).select(*columns))
+
+
 # --- audit -----------------------------------------------------------------
 
 

@@ -298,6 +298,55 @@ def feature_drift(
     return feature_drift_against(values, features, base, groups, suffix)
 
 
+def missing_shares(values: DataFrame, features: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Per group and feature, how many rows there are and how many lack the feature's value; one pass for all."""
+    groups = list(groups)
+    counts = values.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.array(*[F.struct(F.lit(f).alias("feature_name"), F.count_if(F.col(f).isNull()).alias("missing_count")) for f in features]).alias("_m"),
+    )
+    return counts.select(*groups, "row_count", F.inline("_m"))
+
+
+def drift_causes(values: DataFrame, features: Sequence[str], drifted: DataFrame, groups: Sequence[str] = GROUPS, suffix: str = "_std") -> DataFrame:
+    """Tells drift that comes from missing values apart from drift of the values themselves.
+
+    ``values`` has each feature as observed and, under its name with
+    ``suffix``, as the model sees it, with missing values filled in. ``drifted``
+    has the ``csi`` of the latter per group. Two more indexes against the train
+    rows split it: one over having the value or not, one over the values of
+    rows that have it, with cuts from such train rows.
+    """
+    groups = list(groups)
+    missing = missing_shares(values, features, groups)
+    train = missing.where(F.col("data_split") == "train").groupBy("feature_name").agg(F.sum("row_count").alias("_n"), F.sum("missing_count").alias("_m"))
+    floor = F.lit(drift.EPSILON)
+    index = F.lit(0.0)
+    for share, expected in (
+        (F.col("missing_share"), F.try_divide("_m", "_n")),
+        (1 - F.col("missing_share"), 1 - F.try_divide("_m", "_n")),
+    ):
+        a, e = F.greatest(share, floor), F.greatest(F.coalesce(expected, F.lit(0.0)), floor)
+        index = index + (a - e) * F.log(a / e)
+    observed = values.select(*groups, *[F.when(F.col(f).isNotNull(), F.col(f + suffix)).alias(f + suffix) for f in features])
+    present = feature_drift(observed, [f + suffix for f in features], F.col("data_split") == "train", groups, suffix)
+    keys = [*groups, "feature_name"]
+    joined = (
+        drifted.select(*keys, F.col("csi").alias("csi_all"))
+        .join(missing.withColumn("missing_share", F.col("missing_count") / F.col("row_count")), keys)
+        .join(F.broadcast(train), "feature_name", "left")  # one row per feature
+        .join(present.select(*keys, "value_count", "csi"), keys, "left")
+    )
+    both = (F.col("value_count") > 0) & (F.col("_n") > F.col("_m"))
+    out = joined.select(*keys, "missing_share", index.alias("missing_index"), "csi_all", F.when(both, F.col("csi")).alias("csi_present"))
+    cause = (
+        F.when(F.col("csi_all") < 0.10, "none")
+        .when(F.col("csi_present").isNull() | (F.col("missing_index") > F.col("csi_present")), "missing_data")
+        .otherwise("changed_values")
+    )
+    return out.withColumn("cause", cause)
+
+
 def exposure_weighted_loss(scored: DataFrame, amount: str, probability: str, label: str, groups: Sequence[str] = GROUPS) -> DataFrame:
     """Exposure, expected defaulted amount (probability times amount) and, for
     labelled loans, the observed defaulted amount, per group."""

@@ -81,7 +81,8 @@ def in_training_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) ->
     """Deals rows to partitions by a hash of their loan and sorts them there.
 
     The same rows then give the same model, however the table was stored. The
-    number of partitions never follows from the data; raise it for large ones.
+    number of partitions never follows from the data. Each is one task of every
+    training job, so a cluster should use about as many as it has cores.
     """
     return df.repartition(partitions, "loan_id").sortWithinPartitions("loan_id")
 

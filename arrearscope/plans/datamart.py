@@ -151,6 +151,18 @@ def loan_type_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rejected_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per source, month and outcome of cleaning; the rows not kept are stored as they came."""
+    m = mart(spark, source_dir)
+    out = None
+    for name in S.SOURCES:
+        dropped = m.quarantine(name).groupBy("snapshot_date", "outcome").agg(F.sum("repeats").alias("row_count"))
+        kept = m.silver(name).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count")).withColumn("outcome", F.lit(cleaning.KEPT))
+        counts = dropped.unionByName(kept).select(F.lit(name).alias("source"), "snapshot_date", "outcome", "row_count")
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
 # --- profiling ---------------------------------------------------------------
 
 
@@ -436,6 +448,12 @@ def vintage_dpd_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def vintage_loss_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vintage and month on book, the share of the lent amount written off so far at 90 days past due."""
+    m = mart(spark, source_dir)
+    return features.loss_curve(m.delinquency(), m.applications())
+
+
 def credit_history_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit history age text as a number of months, per clean credit profile."""
     fin = mart(spark, source_dir).silver("financials")

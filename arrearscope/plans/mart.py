@@ -182,6 +182,25 @@ class LoanMart:
     def silver(self, name: str) -> DataFrame:
         return self.stored("silver", name, lambda: self.clean_frame(name))
 
+    def quarantine(self, name: str) -> DataFrame:
+        """The raw rows of a source that its clean table does not hold, with the reason."""
+
+        def build() -> DataFrame:
+            raw, clean = self.raw(name), self.silver(name)
+            exprs = {
+                "attributes": cleaning.attributes_exprs,
+                "financials": lambda: cleaning.financials_exprs(S.FINANCIAL_MEASURES, S.FINANCIAL_CATEGORIES, S.FINANCIAL_RANGES),
+                "clickstream": lambda: {"Customer_ID": cleaning.clean_category("Customer_ID"), "snapshot_date": cleaning.iso_date("snapshot_date")},
+                "lms": lambda: cleaning.loans_exprs(S.LOAN_AMOUNTS),
+            }[name]()
+            if name == "financials":  # its clean table keeps the columns without a rule as they are
+                exprs |= {c: F.col(c) for c in clean.columns if c not in exprs}
+            required = ["loan_id", "Customer_ID", "snapshot_date"] if name == "lms" else ["Customer_ID", "snapshot_date"]
+            keys = {"lms": cleaning.LOAN_KEYS, "clickstream": []}.get(name, ["Customer_ID", "snapshot_date"])
+            return cleaning.dropped_rows(raw, exprs, required, keys, clean)
+
+        return self.stored("silver", f"{name}_quarantine", build)
+
     def audit_frame(self) -> DataFrame:
         att = self.raw("attributes")
         fin = self.raw("financials")

@@ -33,6 +33,8 @@ from arrearscope.plans.mart import CODE_DIGEST, LoanMart
 from arrearscope.sources import MonthTable, is_complete, materialize, read_table
 from arrearscope.sources.storage import read_text_file, write_text_file
 
+#: Session setting for the number of partitions that models are trained on.
+PARTITIONS_CONF = "arrearscope.trainingPartitions"
 RECALL_FLOOR = 0.70
 TIER_PENALTY = 0.005
 FEATURE_PENALTY = 0.00005
@@ -81,6 +83,7 @@ class Champion:
     model_path: str
     fingerprint: str
     home: str
+    training_partitions: int = training.TRAINING_PARTITIONS
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -141,12 +144,16 @@ class Trainer:
     """Runs and stores one training sweep over a mart's modelling set.
 
     ``fresh`` names a run of its own, which trains anew even if a sweep over
-    the same inputs is stored.
+    the same inputs is stored. ``partitions`` is the number of tasks that a
+    training job can use at once. It is part of a model's definition, so runs
+    with different numbers are different runs; without it the session setting
+    ``arrearscope.trainingPartitions`` counts.
     """
 
-    def __init__(self, m: LoanMart, parallelism: int | None = None, fresh: str = "") -> None:
+    def __init__(self, m: LoanMart, parallelism: int | None = None, fresh: str = "", partitions: int | None = None) -> None:
         self.m = m
         self.fresh = fresh
+        self.partitions = partitions or int(m.spark.conf.get(PARTITIONS_CONF, str(training.TRAINING_PARTITIONS)))
         self.spark = m.spark
         # Fits are chains of small jobs; a few more threads than cores keeps them busy
         # on small data, and on a cluster each fit already spans many tasks.
@@ -174,7 +181,8 @@ class Trainer:
     @property
     def run(self) -> str:
         """Names the run by its inputs, its code and, for a fresh one, itself."""
-        return "-".join(filter(None, [self.fingerprint()[:12], CODE_DIGEST[:6], self.fresh]))
+        layout = "" if self.partitions == training.TRAINING_PARTITIONS else f"p{self.partitions}"
+        return "-".join(filter(None, [self.fingerprint()[:12], CODE_DIGEST[:6], layout, self.fresh]))
 
     @property
     def home(self) -> str:
@@ -215,7 +223,7 @@ class Trainer:
         budgets = self.budgets()
         ranked = max((columns for _, columns in budgets), key=len)
         whole = training.assemble(ms, ranked, ["loan_id", "data_split", "snapshot_date", "label"])
-        self.cached = training.in_training_layout(whole).persist()
+        self.cached = training.in_training_layout(whole, self.partitions).persist()
         return {name: training.first_features(self.cached, len(columns), len(ranked)) for name, columns in budgets}
 
     def fit_candidates(self, families: set[str] | None = None, names: set[str] | None = None):
@@ -349,6 +357,7 @@ class Trainer:
             model_path=model_path,
             fingerprint=self.fingerprint(),
             home=home,
+            training_partitions=self.partitions,
         )
         self.store_baselines(champion, model, vectors[set_name])
         materialize(self.m.numeric_stats(), f"{home}/numeric_stats")

@@ -169,6 +169,12 @@ def feature_csi(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_csi_frame(_mart(spark, source_dir))
 
 
+def drift_cause_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each drifted feature drifted because its source had gaps or because applicants changed."""
+    m = _mart(spark, source_dir)
+    return monitoring.drift_causes(m.model_feature_store(), S.NUMERIC_FEATURES, feature_csi_frame(m))
+
+
 def clickstream_signal_drift(spark: SparkSession, source_dir: str, baseline_year: int = 2023) -> DataFrame:
     """Stability of each behaviour signal's monthly customer means against the baseline year."""
     monthly = _mart(spark, source_dir).clickstream_monthly()
