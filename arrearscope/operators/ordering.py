@@ -4,19 +4,26 @@ Values are first reduced to distinct (group, value) counts with map-side
 partial aggregation; exact cumulative counts then come from bucketed
 windows over those distinct values (no group is sorted in one task), and
 any rank is answered by a join of the small targets table on the group with
-a range condition. Discrete percentiles, interpolated quantiles and the
-rank-based metrics all build on these running sums.
+a range condition. Discrete percentiles per group, interpolated quantiles and
+the rank-based metrics all build on these running sums.
+
+Percentiles of whole columns need no order of all values: ``column_percentiles``
+narrows a bracket around each of them until few values are left in it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 RANK_BUCKETS = 64
+#: A bracket with at most so many values is sorted on the driver.
+FEW_VALUES = 1000
 
 
 def running_sums(
@@ -127,3 +134,81 @@ def interpolated_quantiles(ranks: DataFrame, sizes: DataFrame, groups: Sequence[
     frac = F.col("h") - F.col("j")
     q = F.when(frac == 0, F.col("x_lo")).otherwise(F.col("x_lo") + frac * (F.col("x_hi") - F.col("x_lo")))
     return pivot.select(*groups, "pos", "p", q.alias("q"))
+
+
+@dataclass
+class Bracket:
+    """A range of a column's values that holds the one with a certain rank."""
+
+    column: str
+    rank: int
+    low: float
+    high: float
+    below: int  # values smaller than ``low``
+    inside: int
+
+    def holds(self, low: float | None = None, high: float | None = None) -> Column:
+        return F.col(self.column).between(F.lit(self.low if low is None else low), F.lit(self.high if high is None else high))
+
+    def is_narrow(self) -> bool:
+        return self.low == self.high or self.inside <= FEW_VALUES
+
+
+def narrow(df: DataFrame, brackets: Sequence[Bracket], accuracy: int) -> None:
+    """Cuts each bracket down to about ``4 / accuracy`` of its values, in two passes for all.
+
+    Approximate quantiles inside a bracket propose bounds; exact counts tell on
+    which side of them the rank lies, so a poor proposal costs a round but no
+    exactness.
+    """
+    sketches = []
+    for b in brackets:
+        p = (b.rank - b.below) / b.inside
+        bounds = [max(p - 2 / accuracy, 0.0), p, min(p + 2 / accuracy, 1.0)]
+        sketches.append(F.percentile_approx(F.when(b.holds(), F.col(b.column)), bounds, accuracy))
+    found = df.agg(*[s.alias(f"b{i}") for i, s in enumerate(sketches)]).first()
+    # Where a few frequent values fill a bracket, the middle value alone is split off.
+    proposed = [(low, high) if (low, high) != (b.low, b.high) else (middle, middle) for b, (low, middle, high) in zip(brackets, found)]
+    counts = []
+    for b, (low, high) in zip(brackets, proposed):
+        inside = b.holds() & (F.col(b.column) < low), b.holds(low, high)
+        counts += [F.count_if(c) for c in inside]
+    found = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
+    for i, (b, (low, high)) in enumerate(zip(brackets, proposed)):
+        before, between = found[2 * i], found[2 * i + 1]
+        if b.rank <= b.below + before:
+            b.high, b.inside = math.nextafter(low, -math.inf), before
+        elif b.rank <= b.below + before + between:
+            b.low, b.high, b.below, b.inside = low, high, b.below + before, between
+        else:
+            b.low, b.below, b.inside = math.nextafter(high, math.inf), b.below + before + between, b.inside - before - between
+
+
+def column_percentiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 1000) -> dict[str, list[float]]:
+    """Per column and p: the smallest value v with count(x <= v) >= p * n, over its non-NULL values.
+
+    Brackets start as whole columns. No value is shuffled before its bracket
+    holds few others or equal ones only; columns without values are left out.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    sizes = values.agg(*[F.struct(F.count(c), F.min(c), F.max(c)).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    brackets = [
+        Bracket(c, max(math.ceil(p * n), 1), low, high, 0, n) for c, (n, low, high) in zip(columns, sizes) if n for p in probabilities
+    ]
+    while wide := [b for b in brackets if not b.is_narrow()]:
+        narrow(values, wide, accuracy)
+    entries = [F.struct(F.lit(i).alias("i"), F.when(b.holds(), F.col(b.column)).alias("v")) for i, b in enumerate(brackets) if b.low < b.high]
+    held: dict[int, list[tuple[float, int]]] = {}
+    if entries:
+        left = values.select(F.inline(F.filter(F.array(*entries), lambda e: e["v"].isNotNull())))
+        for row in left.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).collect():
+            held.setdefault(row["i"], []).append((row["v"], row["n"]))
+    out: dict[str, list[float]] = {}
+    for i, b in enumerate(brackets):
+        place, value = b.below, b.low
+        for value, count in sorted(held.get(i, [])):
+            place += count
+            if place >= b.rank:
+                break
+        out.setdefault(b.column, []).append(value)
+    return out

@@ -78,3 +78,19 @@ def test_bucketed_value_ranks_equal_plain_counts(spark):
         assert cnt == same.count(v)
         assert below == sum(1 for x in same if x < v) and le == sum(1 for x in same if x <= v)
     assert len(got) == len(set(rows))
+
+
+def test_column_percentiles_match_brute_force(spark, monkeypatch):
+    """Brackets are narrowed several times, past frequent, equal and missing values and poor proposals."""
+    monkeypatch.setattr(ordering, "FEW_VALUES", 5)
+    rng = random.Random(8)
+    rows = [(rng.gauss(0, 1), float(rng.choice([1, 1, 1, 2, 7])), None, rng.choice([None, -0.0, 0.0, 5.5, 1e300]), n % 97) for n in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e int")
+    probs = [0.0, 0.01, 0.5, 0.99, 1.0]
+    for accuracy in (10, 1000):
+        got = ordering.column_percentiles(df, list("abcde"), probs, accuracy)
+        for place, name in enumerate("abcde"):
+            values = sorted(row[place] for row in rows if row[place] is not None)
+            expected = [values[max(math.ceil(p * len(values)), 1) - 1] for p in probs] if values else None
+            assert got.get(name) == expected, (name, accuracy)
+    assert ordering.column_percentiles(df.limit(0), ["a"], probs) == {}
