@@ -23,7 +23,7 @@ from arrearscope.llm.shared import stored, text_bytes
 #: A line goes if at least so many documents hold it.
 DOCUMENTS = 10
 #: Bytes of text in a block of documents, and bytes whose lines one pair of filters judges.
-BLOCK_BYTES, RANGE_BYTES = 16 << 20, 64 << 20
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 64 << 20
 #: Bits of a filter for each hash, and hashes added at a time.
 FILTER_BITS, CHUNK = 16, 1 << 20
 
