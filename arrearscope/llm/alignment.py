@@ -18,6 +18,7 @@ import heapq
 import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -34,8 +35,8 @@ from arrearscope.llm.shared import slices, stored, text_bytes
 
 #: A word begins with the space before it; no token of either tokenizer reaches over that border.
 WORD_BORDER = re.compile(r"(?<=\S)(?= )")
-#: Words up to this length are remembered by a worker, at most so many of them.
-REMEMBERED_LENGTH, REMEMBERED_WORDS = 64, 500_000
+#: Characters of words that a worker remembers; a word longer than that is forgotten with the next batch.
+REMEMBERED = 8 << 20
 #: Bytes of text whose pairs form one run.
 RUN_BYTES = 16 << 20
 #: Partitions of the pairs, by the second tokenizer's id.
@@ -70,40 +71,41 @@ class Aligner:
         self.second_bytes = piece_bytes(self.second)
         self.space = self.second.piece_to_id("▁")
         self.known: dict[str, tuple | None] = {}
+        self.size = 0
 
-    def align(self, word: str) -> tuple[int, int, int, str, bytes] | None:
+    def align(self, word: str, first: list[int], second: list[int]) -> tuple[int, int, int, str, bytes] | None:
         """Tokens of each side, groups, their text and the linked pairs; None where a side alters the word."""
-        first = self.first.merge(word)
-        second = self.second.encode(word[1:]) or [self.space]  # the model adds the first space itself
-        ends = [list(itertools.accumulate(len(names[i]) for i in ids)) for names, ids in ((self.first.bytes_of, first), (self.second_bytes, second))]
-        if not b"".join(map(self.first.bytes_of.__getitem__, first)) == b"".join(map(self.second_bytes.__getitem__, second)) == word.encode():
+        first_bytes, second_bytes = [self.first.bytes_of[i] for i in first], [self.second_bytes[i] for i in second]
+        if not b"".join(first_bytes) == b"".join(second_bytes) == word.encode():
             return None
-        places = [{end: place for place, end in enumerate(own, 1)} for own in ends]
-        shared = sorted(places[0].keys() & places[1].keys())
-        groups, pairs, a, b = [], [], 0, 0
-        for end in shared:
-            next_a, next_b = places[0][end], places[1][end]
-            groups.append(",".join(map(str, first[a:next_a])) + "|" + ",".join(map(str, second[b:next_b])))
-            pairs.append(second[next_b - 1] * SIDE + first[next_a - 1])
-            a, b = next_a, next_b
-        return len(first), len(second), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes()
-
-    def words(self, text: str) -> list[tuple] | None:
-        """The aligned words of a space and the text; None where a tokenizer alters it."""
-        out = []
-        for word in WORD_BORDER.split(" " + text):
-            if word in self.known:
-                aligned = self.known[word]
+        groups, pairs = [], array("q")
+        a = b = begin_a = begin_b = ahead = 0  # bytes by which the first side is ahead
+        while a < len(first) or b < len(second):
+            if ahead <= 0:
+                ahead += len(first_bytes[a])
+                a += 1
             else:
-                aligned = self.align(word)
-                if len(word) <= REMEMBERED_LENGTH:
-                    if len(self.known) >= REMEMBERED_WORDS:
-                        self.known.clear()
-                    self.known[word] = aligned
-            if aligned is None:
-                return None
-            out.append(aligned)
-        return out
+                ahead -= len(second_bytes[b])
+                b += 1
+            if not ahead:
+                groups.append(",".join(map(str, first[begin_a:a])) + "|" + ",".join(map(str, second[begin_b:b])))
+                pairs.append(second[b - 1] * SIDE + first[a - 1])
+                begin_a, begin_b = a, b
+        return len(first), len(second), len(groups), ";".join(groups), pairs.tobytes()
+
+    def align_texts(self, texts: list[str]) -> Iterator[list[tuple] | None]:
+        """The aligned words of a space and each text; None for one that is empty or that a tokenizer alters."""
+        cut = [WORD_BORDER.split(" " + text) if text else [] for text in texts]
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        words = [word for word in set().union(*cut) if word not in self.known]
+        self.size += sum(map(len, words))
+        # The model adds the first space itself, but not to an empty text.
+        for word, second in zip(words, self.second.encode([word[1:] for word in words], num_threads=1)):
+            self.known[word] = self.align(word, self.first.merge(word), second or [self.space])
+        for own in cut:
+            aligned = [self.known[word] for word in own]
+            yield None if not own or None in aligned else aligned
 
 
 @functools.lru_cache(maxsize=1)
@@ -177,8 +179,7 @@ def link_tokens(docs: DataFrame, first_file: str, second_file: str, digest: bool
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for text in part["text"].to_pylist():
-                    words = aligner.words(str(text, "utf-8")) if text else None
+                for words in aligner.align_texts([str(text, "utf-8") for text in part["text"].to_pylist()]):
                     if words is None:
                         rows.append((0, 0, 0, 0, "", b""))
                         continue
