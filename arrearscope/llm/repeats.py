@@ -257,11 +257,11 @@ def scan_levels(filed: pa.Table, length: int) -> pa.Table:
 
 def with_split_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
     """Marks all bytes of each UTF-8 character of which some are removed."""
-    if not removed.any():
-        return removed
-    begins = np.flatnonzero((data & 0xC0) != 0x80)
-    begins = np.concatenate([[0], begins[begins > 0]])
-    return np.repeat(np.logical_or.reduceat(removed, begins), np.diff([*begins, len(data)]))
+    inner = (data[1:] & 0xC0) == 0x80  # the byte belongs to the same character as the one before it
+    for _ in range(3):  # a character has at most four bytes
+        removed[1:] |= removed[:-1] & inner
+        removed[:-1] |= removed[1:] & inner
+    return removed
 
 
 def cut_batch(batch: Batch, answers: pa.Table, shelves: int, whole_characters: bool) -> pa.Table:
