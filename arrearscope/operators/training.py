@@ -1,8 +1,8 @@
 """Candidate classifiers on MLlib: class weights, feature ranking, specs, fits.
 
 The four families keep their complexity tiers: L2 logistic regression (1),
-random forest (2), gradient-boosted trees (3) and row- and column-subsampled
-boosted trees (4). Fits read cached assembled vectors; independent fits are
+random forest (2), gradient-boosted trees (3) and boosted trees on samples
+of rows and columns (4). Fits read cached assembled vectors; independent fits are
 submitted from a small thread pool so Spark schedules their jobs side by
 side, as MLlib's own tuning does with ``parallelism``.
 """
@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearscope.operators.boosting import StochasticBoosting
+
 WEIGHT = "class_weight"
 FEATURES = "features"
 TIERS = {"logistic_regression": 1, "random_forest": 2, "boosted_trees": 3, "stochastic_boosting": 4}
@@ -158,15 +160,15 @@ class CandidateSpec:
                 seed=seed,
             )
         if self.family == "stochastic_boosting":
-            return GBTClassifier(
-                featuresCol=FEATURES,
-                labelCol="label",
-                weightCol=WEIGHT,
-                maxIter=p["rounds"],
-                maxDepth=p["max_depth"],
-                stepSize=p["learning_rate"],
-                subsamplingRate=p["row_sample"],
-                featureSubsetStrategy=str(p["column_sample"]),
+            return StochasticBoosting(
+                features_col=FEATURES,
+                label_col="label",
+                weight_col=WEIGHT,
+                rounds=p["rounds"],
+                max_depth=p["max_depth"],
+                learning_rate=p["learning_rate"],
+                row_sample=p["row_sample"],
+                column_sample=p["column_sample"],
                 seed=seed,
             )
         raise ValueError(self.family)

@@ -244,6 +244,8 @@ class Trainer:
                     continue
                 train = training.with_weights(vectors[set_name].where(F.col("data_split") == "train"), counts, spec.weighting)
                 jobs.append((self._fit_one, spec, set_name, budgets[set_name], train, counts))
+        # Boosting rounds follow one another, so the fits with most of them start first.
+        jobs.sort(key=lambda job: -job[1].params.get("rounds", 0))
         fitted = training.fit_all(jobs, self.parallelism)
         return fitted, vectors
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from arrearscope.operators import metrics, training
+from arrearscope.operators import boosting, metrics, training
 from arrearscope.plans import modelling
 
 
@@ -117,3 +118,52 @@ def test_champion_importances_are_normalised_and_ranked(spark, family, scratch):
     assert sorted(r["importance_rank"] for r in rows) == [1, 2]
     top = min(rows, key=lambda r: r["importance_rank"])
     assert top["importance"] == max(r["importance"] for r in rows)
+
+
+def noisy(spark, columns=20, n=400):
+    """Made-up rows in which every feature tells a little about the label."""
+    df = spark.range(n, numPartitions=2).select(F.col("id").cast("string").alias("loan_id"), *((F.xxhash64("id", F.lit(c)) % 1000 / 1000.0).alias(f"x{c}") for c in range(columns)))
+    df = df.withColumn("label", (sum(F.col(f"x{c}") for c in range(columns)) > 0).cast("int")).withColumn(training.WEIGHT, F.lit(1.0))
+    return training.assemble(df, [f"x{c}" for c in range(columns)], ["loan_id", "label", training.WEIGHT]).cache()
+
+
+def stochastic(**changes):
+    settings = {"rounds": 6, "max_depth": 5, "learning_rate": 0.3, "row_sample": 0.85, "column_sample": 0.5, "seed": 42}
+    return boosting.StochasticBoosting("features", "label", training.WEIGHT, **settings | changes)
+
+
+def split_features(tree):
+    return {int(n) for n in re.findall(r"feature (\d+)", tree.toDebugString)}
+
+
+def test_each_tree_splits_on_its_own_sample_of_features(spark):
+    rows = noisy(spark)
+    model = stochastic().fit(rows)
+    used = [split_features(tree) for tree in model.trees]
+    assert all(0 < len(features) <= 10 for features in used)
+    assert len(set().union(*used)) > 10
+    assert len(model.featureImportances) == 20
+    again = stochastic().fit(rows)
+    assert [tree.toDebugString.split("\n", 1)[1] for tree in model.trees] == [tree.toDebugString.split("\n", 1)[1] for tree in again.trees]
+
+
+def test_leaves_hold_newton_steps(spark):
+    """With one feature that splits the rows in two, every leaf can be worked out by hand."""
+    rows = [(0.0, 1, 2.0), (0.0, 0, 1.0), (0.0, 0, 1.0), (1.0, 1, 2.0), (1.0, 1, 2.0), (1.0, 0, 1.0)]
+    df = training.assemble(spark.createDataFrame(rows, f"x double, label int, {training.WEIGHT} double"), ["x"], ["x", "label", training.WEIGHT])
+    model = stochastic(rounds=3, max_depth=1, learning_rate=0.5, row_sample=1.0, column_sample=1.0).fit(df)
+    got = {r["x"]: r["p"] for r in model.transform(df).select("x", training.probability_of_default_column().alias("p")).collect()}
+    for side in (0.0, 1.0):
+        odds = 0.0
+        for _ in range(3):
+            p = 1 / (1 + math.exp(-odds))
+            mine = [(label, weight) for x, label, weight in rows if x == side]
+            odds += 0.5 * sum(w * (y - p) for y, w in mine) / sum(w * p * (1 - p) for _, w in mine)
+        assert math.isclose(got[side], 1 / (1 + math.exp(-odds)), rel_tol=1e-9)
+
+
+def test_boosting_copes_with_labels_of_one_class(spark):
+    rows = noisy(spark).withColumn("label", F.lit(0))
+    model = stochastic(rounds=2).fit(rows)
+    assert model.transform(rows).where(training.probability_of_default_column() >= 0.5).count() == 0
+    assert len(model.featureImportances) == 20
