@@ -454,6 +454,11 @@ def vintage_loss_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.loss_curve(m.delinquency(), m.applications())
 
 
+def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows whose instalment number, balance or overdue amount does not follow from the row before."""
+    return features.ledger_breaks(mart(spark, source_dir).silver("lms"))
+
+
 def credit_history_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit history age text as a number of months, per clean credit profile."""
     fin = mart(spark, source_dir).silver("financials")

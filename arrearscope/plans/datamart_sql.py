@@ -405,6 +405,26 @@ SELECT m.snapshot_date, m.feature_name, m.customer_months, p.psi,
             WHEN p.psi <= 0.25 THEN 'watch' ELSE 'significant_drift' END AS drift_status
 FROM months m LEFT JOIN psi p USING (snapshot_date, feature_name)"""
 
+LEDGER_RECONCILIATION_SQL = BASE_CTES + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY installment_num, snapshot_date) AS place
+  FROM silver_loans WHERE installment_num IS NOT NULL),
+paired AS (
+  SELECT a.*, b.place AS earlier, CAST(b.installment_num AS DOUBLE) AS last_num, b.balance - a.paid_amt AS expected_balance,
+         b.overdue_amt + a.due_amt - a.paid_amt AS carried
+  FROM numbered a LEFT JOIN numbered b ON b.loan_id = a.loan_id AND b.place = a.place - 1)
+SELECT loan_id, installment_num, snapshot_date, 'missing_instalment' AS check_name, coalesce(last_num + 1, 0) AS expected_value,
+       CAST(installment_num AS DOUBLE) AS actual_value
+FROM paired WHERE (earlier IS NULL AND installment_num > 0) OR installment_num - last_num > 1
+UNION ALL
+SELECT loan_id, installment_num, snapshot_date, 'repeated_instalment', last_num + 1, installment_num FROM paired WHERE installment_num = last_num
+UNION ALL
+SELECT loan_id, installment_num, snapshot_date, 'balance', expected_balance, balance
+FROM paired WHERE installment_num - last_num = 1 AND abs(balance - expected_balance) > 0.005
+UNION ALL
+SELECT loan_id, installment_num, snapshot_date, 'arrears', CASE WHEN carried > 0 THEN carried ELSE 0 END, overdue_amt
+FROM paired WHERE installment_num - last_num = 1 AND abs(overdue_amt - CASE WHEN carried IS NULL THEN NULL WHEN carried > 0 THEN carried ELSE 0 END) > 0.005"""
+
 QUERIES = {
     "silver_attributes": SILVER_ATTRIBUTES_SQL,
     "silver_financials": SILVER_FINANCIALS_SQL,
@@ -422,6 +442,7 @@ QUERIES = {
     "clickstream_coverage": CLICKSTREAM_COVERAGE_SQL,
     "late_clickstream_events": LATE_CLICKSTREAM_EVENTS_SQL,
     "feature_join_coverage": FEATURE_JOIN_COVERAGE_SQL,
+    "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
     "credit_history_months": CREDIT_HISTORY_MONTHS_SQL,
     "financial_ratios": FINANCIAL_RATIOS_SQL,
     "clean_numeric_columns": CLEAN_NUMERIC_COLUMNS_SQL,
