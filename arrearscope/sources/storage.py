@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -129,6 +129,14 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def delete_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Deletes single files for good; only for files that the calling job has written itself."""
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        if not fs.delete(hpath, False):
+            raise FileNotFoundError(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,
