@@ -104,7 +104,7 @@ def fingerprint_links(signs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
         return signs.select(F.col("fingerprint").alias(name), F.explode(places).alias("anchor"))
 
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits
-    met = at_anchors(1, "home").join(at_anchors(2, "guest"), "anchor").select(
+    met = at_anchors(1, "home").join(at_anchors(2, "guest").hint("merge"), "anchor").select(
         F.least("home", "guest").alias("a"), F.greatest("home", "guest").alias("b")
     )
     return met.where((F.col("a") < F.col("b")) & near).distinct()
@@ -116,14 +116,16 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller ones. Each round about
     halves the distances, and no node gathers its neighbours in one place.
+    Merge joins keep the tables on the executors: compressed links look small
+    enough to broadcast, and would pass through the driver in every round.
     """
     edges, before = stored(links.select("a", "b"), "links"), None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = larger.join(least.hint("merge"), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
@@ -143,13 +145,13 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MO
     signs = stored(fingerprints(docs, words), "fingerprints")
     distinct = signs.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(fingerprint_links(distinct, most_bits))
-    placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+    placed = distinct.join(roots.hint("merge"), distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     named = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = placed.join(named, "root").select("fingerprint", "component_id")
+    names = placed.join(named.hint("merge"), "root").select("fingerprint", "component_id")
     shown = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return signs.join(names, "fingerprint").select("doc_id", shown.alias("fingerprint"), "component_id")
+    return signs.join(names.hint("merge"), "fingerprint").select("doc_id", shown.alias("fingerprint"), "component_id")
 
 
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from xxhash import xxh64_intdigest
 
-from arrearscope.llm.near_copies import fingerprint_links, near_copies
+from arrearscope.llm import near_copies as module
+from arrearscope.llm.near_copies import components, fingerprint_links, near_copies
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -67,3 +69,25 @@ def test_rows_without_an_id_and_empty_tables(spark):
     rows = near_copies(spark.createDataFrame([(None, "same words here now"), (5, "same words here now"), (5, "same words here now"), (None, "alone")], schema)).collect()
     assert sorted((str(r.doc_id), str(r.component_id)) for r in rows) == [("5", "5"), ("5", "5"), ("None", "5"), ("None", "None")]
     assert near_copies(spark.createDataFrame([], schema)).collect() == []
+
+
+@pytest.fixture()
+def plans(monkeypatch):
+    """The plans of all tables that a job stores on its way."""
+    seen = []
+    plain = module.stored
+
+    def noted(df, name):
+        seen.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, name)
+
+    monkeypatch.setattr(module, "stored", noted)
+    return seen
+
+
+def test_no_table_passes_through_the_driver(spark, plans):
+    chain = spark.createDataFrame([(n, n + 1) for n in range(9)], "a long, b long")
+    assert {(r.node, r.root) for r in components(chain).collect()} == {(n, 0) for n in range(1, 10)}
+    groups = near_copies(spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "other words here")], "doc_id long, text string"))
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 6 and not any("Broadcast" in plan for plan in plans)
