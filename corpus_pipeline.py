@@ -48,7 +48,7 @@ def label_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
     first = near_copies(by_row(docs)).where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return docs.join(first, "row_id", "left_semi").select(*docs.columns)
+    return docs.join(first.hint("merge"), "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -65,3 +65,10 @@ def test_empty_tables_pass_through(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "") if docs.columns[1] == "text" else docs
         assert docs.collect() == []
+
+
+def test_first_copies_are_joined_without_the_driver(spark):
+    rows = [(1, "a b c d", None, None, 7, 0), (2, "a b c d", None, None, 7, 1), (3, "other words here", None, None, 16, 2)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, f"{SCHEMA}, row_id long"), "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
