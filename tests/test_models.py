@@ -167,3 +167,20 @@ def test_boosting_copes_with_labels_of_one_class(spark):
     model = stochastic(rounds=2).fit(rows)
     assert model.transform(rows).where(training.probability_of_default_column() >= 0.5).count() == 0
     assert len(model.featureImportances) == 20
+
+
+def test_candidates_score_loans_in_one_pass(spark):
+    rows = noisy(spark, columns=6, n=200).repartition(2, "loan_id").persist()
+    counts = training.class_counts(rows)
+    candidates = []
+    for family, width in (("logistic_regression", 6), ("random_forest", 3), ("boosted_trees", 6)):
+        spec = next(s for s in training.candidate_specs() if s.family == family)
+        spec = training.CandidateSpec(family, family, spec.params | ({"rounds": 2} if "rounds" in spec.params else {}))
+        candidates.append((family, spec.estimator(counts, 42).fit(training.first_features(rows, width, 6)), width))
+    scored = training.candidate_probabilities(rows, candidates, ["loan_id"])
+    scans = [df._jdf.queryExecution().executedPlan().toString().count("InMemoryTableScan") for df in (rows, scored)]
+    assert scans[0] == scans[1] > 0
+    got = {(r.model_name, r.loan_id): r.default_probability for r in scored.collect()}
+    p = training.probability_of_default_column().alias("p")
+    want = {(name, r.loan_id): r.p for name, model, width in candidates for r in model.transform(training.first_features(rows, width, 6)).select("loan_id", p).collect()}
+    assert got == want and len(got) == 600
