@@ -192,3 +192,10 @@ def test_training_uses_the_partitions_it_is_given(spark, small_dir):
     wide._vectors()
     assert wide.cached.rdd.getNumPartitions() == 6
     wide.cached.unpersist()
+
+
+def test_training_rows_are_read_from_a_table_of_their_own(spark, small_dir):
+    trainer = modelling.Trainer(LoanMart(spark, small_dir))
+    trainer._vectors()
+    files = trainer.cached.unpersist().inputFiles()
+    assert files and all("/development_vectors/" in name for name in files)
