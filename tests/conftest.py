@@ -58,3 +58,12 @@ def medium_dir(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
+
+
+@pytest.fixture()
+def own_namespace(spark):
+    """Keeps what a test trains and deploys on shared tables from all other tests."""
+    before = spark.conf.get("arrearscope.namespace")
+    spark.conf.set("arrearscope.namespace", f"{before}-{uuid.uuid4().hex[:8]}")
+    yield
+    spark.conf.set("arrearscope.namespace", before)
