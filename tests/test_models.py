@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from arrearscope.operators import boosting, metrics, training
@@ -169,6 +170,38 @@ def test_boosting_copes_with_labels_of_one_class(spark):
     assert len(model.featureImportances) == 20
 
 
+def test_models_grown_side_by_side_share_their_jobs(spark):
+    """Each is the model that it is when fitted alone, and more of them take no more jobs."""
+    rows = noisy(spark)
+    models = [(stochastic(rounds=3), 20), (stochastic(rounds=2, max_depth=3), 20), (stochastic(rounds=3, seed=7), 12)]
+
+    def jobs(group, chosen):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            fitted = boosting.fit_side_by_side(chosen, rows)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return fitted, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    together, for_all = jobs("all-models", models)
+    _, for_one = jobs("one-model", models[:1])
+    assert 0 < for_all <= for_one + 1
+    alone = [stochastic(rounds=3).fit(rows), stochastic(rounds=2, max_depth=3).fit(rows), stochastic(rounds=3, seed=7).fit(training.first_features(rows, 12, 20))]
+    for one, other in zip(together, alone):
+        assert [tree.toDebugString.split("\n", 1)[1] for tree in one.trees] == [tree.toDebugString.split("\n", 1)[1] for tree in other.trees]
+
+
+def test_boosting_separates_a_rare_value_and_skewed_features(spark):
+    """A flag set in few rows and a feature with a long tail both part the labels."""
+    rows = spark.range(2000).select((F.col("id") % 50 == 0).cast("double").alias("flag"), F.exp(F.col("id") % 97 / 12.0).alias("tail"))
+    rows = rows.withColumn("label", ((F.col("flag") == 1) | (F.col("tail") > 500)).cast("int")).withColumn(training.WEIGHT, F.lit(1.0))
+    rows = training.assemble(rows, ["flag", "tail"], ["label", training.WEIGHT])
+    model = stochastic(rounds=12, max_depth=2, row_sample=1.0, column_sample=1.0).fit(rows)
+    wrong = model.transform(rows).where(F.col("prediction") != F.col("label")).select(vector_to_array("features")[0].alias("flag")).collect()
+    assert all(r["flag"] == 0 for r in wrong)
+    assert len(wrong) < 2000 / boosting.BINS  # a cut can miss by less than one bin
+
+
 def test_candidates_score_loans_in_one_pass(spark):
     rows = noisy(spark, columns=6, n=200).repartition(2, "loan_id").persist()
     counts = training.class_counts(rows)
