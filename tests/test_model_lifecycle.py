@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
 from arrearscope.plans import modelling
 from arrearscope.plans.mart import LoanMart
 
 
+@pytest.fixture(scope="module", autouse=True)
+def namespace_of_these_tests(spark):
+    """Other tests deploy champions on the same tables; these two start without one and share theirs."""
+    before = spark.conf.get("arrearscope.namespace")
+    spark.conf.set("arrearscope.namespace", f"{before}-{uuid.uuid4().hex[:8]}")
+    yield
+    spark.conf.set("arrearscope.namespace", before)
+
+
 def test_promotion_scoring_and_reruns(spark, small_dir):
     first = modelling.challenger_promotion(spark, small_dir).collect()
     assert [(r["promoted"], r["reason"]) for r in first] == [(True, "no_incumbent")]
@@ -32,8 +44,6 @@ def test_promotion_scoring_and_reruns(spark, small_dir):
 
 
 def test_backfill_reruns_without_duplicates(spark, small_dir):
-    import pytest
-
     with pytest.raises(ValueError):
         modelling.monitoring_backfill(spark, small_dir, "2024-02-15", "2024-03-01")
     first = modelling.monitoring_backfill(spark, small_dir, "2024-01-01", "2024-03-01").collect()

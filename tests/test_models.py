@@ -7,10 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from arrearscope.operators import boosting, metrics, training
+from arrearscope.operators import boosting, logistic, metrics, training
 from arrearscope.plans import modelling
 
 
@@ -191,6 +192,30 @@ def test_models_grown_side_by_side_share_their_jobs(spark):
         assert [tree.toDebugString.split("\n", 1)[1] for tree in one.trees] == [tree.toDebugString.split("\n", 1)[1] for tree in other.trees]
 
 
+def test_regressions_share_a_few_jobs_and_reach_their_optima(spark):
+    """Each is the regression that MLlib finds alone."""
+    rows = noisy(spark).withColumn("label", (F.hash("loan_id") % 3 == 0).cast("int"))
+    chosen = [(logistic.PenalisedLogistic("features", "label", training.WEIGHT, C, 1000), width) for C, width in ((0.3, 20), (3.0, 20), (1.0, 12))]
+    spark.sparkContext.setJobGroup("regressions", "regressions")
+    try:
+        fitted = logistic.fit_regressions(chosen, rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("regressions")) < 15
+    for (settings, width), model in zip(chosen, fitted):
+        alone = LogisticRegression(weightCol=training.WEIGHT, regParam=1 / (settings.C * 400), standardization=False, maxIter=1000, tol=1e-12)
+        want = alone.fit(training.first_features(rows, width, 20))
+        assert list(model.coefficients) == pytest.approx(list(want.coefficients), rel=1e-4, abs=1e-5)
+        assert model.intercept == pytest.approx(want.intercept, rel=1e-4, abs=1e-5)
+
+
+def test_regression_on_one_label_always_predicts_it(spark):
+    for label in (0, 1):
+        rows = noisy(spark, columns=3, n=50).withColumn("label", F.lit(label))
+        model = logistic.PenalisedLogistic("features", "label", training.WEIGHT, 1.0, 100).fit(rows)
+        assert model.transform(rows).where(training.probability_of_default_column() != label).count() == 0
+
+
 def test_boosting_separates_a_rare_value_and_skewed_features(spark):
     """A flag set in few rows and a feature with a long tail both part the labels."""
     rows = spark.range(2000).select((F.col("id") % 50 == 0).cast("double").alias("flag"), F.exp(F.col("id") % 97 / 12.0).alias("tail"))
